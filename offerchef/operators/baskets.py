@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from offerchef.operators.joins import checked_join
 
-EMPTY_ITEMS = F.array().cast("array<string>")
+def empty_items() -> Column:
+    return F.array().cast("array<string>")
 
 
 def _expand(counted: Column) -> Column:
@@ -43,7 +44,7 @@ def baskets_for_cohort(cohort: DataFrame, lines: DataFrame) -> DataFrame:
     """Baskets of the cohort's customers; customers without lines get ``[]``."""
     bask = baskets_from_lines(lines)
     out = cohort.select("customer_hash").join(bask, "customer_hash", "left")
-    return out.select("customer_hash", F.coalesce(F.col("items"), EMPTY_ITEMS).alias("items"))
+    return out.select("customer_hash", F.coalesce(F.col("items"), empty_items()).alias("items"))
 
 
 def all_baskets(offers: DataFrame, catalog: DataFrame, keep: Column, keys: Sequence[str] = ("opco", "process_date")) -> DataFrame:
