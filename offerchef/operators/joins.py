@@ -9,8 +9,12 @@ from offerchef.config import BROADCAST_MAX_ROWS
 
 
 def fits_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Count at most ``max_rows + 1`` rows of ``small``; True when it is within the bound."""
-    return small.limit(max_rows + 1).count() <= max_rows
+    """True when ``small`` has at most ``max_rows`` rows.
+
+    A plain ``count`` runs on every partition in parallel and aggregates partial
+    counts; ``limit(n).count()`` would funnel rows through a single task.
+    """
+    return small.count() <= max_rows
 
 
 def checked_join(

@@ -18,7 +18,7 @@ SMALL_RANK_ROWS = 100_000
 
 def number_rows(df: DataFrame, order: Column, rank_col: str, partitions: int | None = None) -> DataFrame:
     """Add ``rank_col`` = 1, 2, ... following ``order`` over the whole DataFrame."""
-    if df.limit(SMALL_RANK_ROWS + 1).count() <= SMALL_RANK_ROWS:
+    if df.count() <= SMALL_RANK_ROWS:
         return df.withColumn(rank_col, F.row_number().over(Window.orderBy(order)))
     spark = df.sparkSession
     n = partitions or max(spark.sparkContext.defaultParallelism, 1)

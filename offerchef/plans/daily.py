@@ -116,7 +116,7 @@ def market_prompts(data: MarketData, opco: str, day: dt.date, limit: int | None
 
 
 def require_offers(data: MarketData, opco: str, day: dt.date) -> None:
-    if data.day_offers(opco, day).limit(1).count() == 0:
+    if data.day_offers(opco, day).isEmpty():
         raise NoOffersError(f"no offers for market {opco} on {day}")
 
 
@@ -162,7 +162,7 @@ def run_all_markets(spark: SparkSession, data: MarketData, day: dt.date, model_f
     """
     at = at or dt.datetime.now(dt.timezone.utc)
     markets = sorted(data.profiles)
-    present = [m for m in markets if data.day_offers(m, day).limit(1).count() > 0]
+    present = [m for m in markets if not data.day_offers(m, day).isEmpty()]
     missing = [m for m in markets if m not in present]
     parts = [market_baskets(data, m, day, limit).withColumn("opco", F.lit(m)) for m in present]
     published = None

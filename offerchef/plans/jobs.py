@@ -289,7 +289,7 @@ def recipes_from_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame
         F.col("source_file").rlike(landed_lines.day_file_pattern(MARKET, LANDED_DAY))
     )
     rows = landed_lines.ingest_rows(landed_lines.latest_lines(lines), profiles, OFFER_TABLE_COLUMNS)
-    if rows.limit(1).count() == 0:
+    if rows.isEmpty():
         raise daily.NoOffersError(f"no valid offer lines landed for {MARKET} on {LANDED_DAY}")
     data = MarketData.from_tables(t, offers=rows)
     return daily.run_daily(spark, data, MARKET, LANDED_DAY, digest_model, None, AT)

@@ -4,9 +4,12 @@ All keys and names are made up for the tests.
 """
 
 import datetime as dt
+import tempfile
 
 DAY = dt.date(2024, 5, 14)
 LOADED = dt.datetime(2024, 5, 14, 3, 0, tzinfo=dt.timezone.utc)
+# Output root shared by all tests that publish the edge market's table (one location per name).
+OUT = tempfile.mkdtemp(prefix="edge-out-", dir="/tmp")
 RS_FILE = "RS/PersonalOffers/2024-05-14/offer_allocations_RS_20240514.csv"
 
 # (promotion_header_id, customer key, material_number)
