@@ -389,6 +389,13 @@ def food_filter_impact(spark, tables_dir):
     return reports.food_filter_impact(_data(spark, tables_dir))
 
 
+def material_status(spark, tables_dir):
+    return reports.material_status(_data(spark, tables_dir)).select(
+        "opco", "material_number", "has_hierarchy", "has_food",
+        F.coalesce("lines_per_offer", F.lit(0)).alias("lines_per_offer"),
+    )
+
+
 def offer_match_rates(spark, tables_dir):
     return reports.offer_match_rates(_data(spark, tables_dir))
 
