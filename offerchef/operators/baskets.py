@@ -40,7 +40,7 @@ def baskets_from_lines(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return counted.groupBy(*group).agg(_expand(F.collect_list(F.struct("name", "n"))).alias("items"))
 
 
-def baskets_for_cohort(cohort: DataFrame, lines: DataFrame) -> DataFrame:
+def customer_baskets(cohort: DataFrame, lines: DataFrame) -> DataFrame:
     """Baskets of the cohort's customers; customers without lines get ``[]``."""
     bask = baskets_from_lines(lines)
     out = cohort.select("customer_hash").join(bask, "customer_hash", "left")

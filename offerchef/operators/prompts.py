@@ -16,14 +16,19 @@ def item_lists(baskets: DataFrame) -> DataFrame:
     )
 
 
-def render_prompts(baskets: DataFrame, profile: MarketProfile) -> DataFrame:
-    """Add ``system_message`` and ``user_message`` from the market's profile texts."""
+def render_prompt(baskets: DataFrame, template: str, system: str, n_extra: int = 2) -> DataFrame:
+    """Add ``system_message`` and ``user_message`` built from ``template`` and each basket."""
     texts = item_lists(baskets)
-    return texts.withColumn("system_message", F.lit(profile.system_text)).withColumn(
-        "user_message", fill_template(F.lit(profile.user_template), "items_text", F.lit(profile.n_extra))
+    return texts.withColumn("system_message", F.lit(system)).withColumn(
+        "user_message", fill_template(F.lit(template), "items_text", F.lit(n_extra))
     )
 
 
+def render_prompts(baskets: DataFrame, profile: MarketProfile) -> DataFrame:
+    """:func:`render_prompt` with the market profile's texts."""
+    return render_prompt(baskets, profile.user_template, profile.system_text, profile.n_extra)
+
+
 def render_prompts_by_market(baskets: DataFrame, profiles_df: DataFrame) -> DataFrame:
     """Like :func:`render_prompts` for baskets of many markets (``opco`` column).
 

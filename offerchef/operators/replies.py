@@ -48,6 +48,17 @@ def latest_usable(replies: DataFrame, keys: Sequence[str] = tuple(HISTORY_KEYS))
     return newest(usable_replies(replies), keys)
 
 
+def join_recipes_to_customers(cohort: DataFrame, recipes: DataFrame) -> DataFrame:
+    """Pair each cohort customer with its recipe row by key (NULL equals NULL), never by position.
+
+    ``recipes`` has one row per customer (for example the newest reply); customers
+    without one get NULL recipe columns.
+    """
+    other = recipes.withColumnRenamed("customer_hash", "_recipe_customer")
+    joined = cohort.join(other, cohort["customer_hash"].eqNullSafe(other["_recipe_customer"]), "left")
+    return joined.drop("_recipe_customer")
+
+
 def distinct_calls(replies: DataFrame) -> DataFrame:
     """The reply log with rows written more than once counted once."""
     return replies.distinct()

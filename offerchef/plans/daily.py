@@ -16,14 +16,13 @@ before anything is overwritten, so the previous table survives.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerchef.config import work_root
-from offerchef.operators.baskets import all_baskets, baskets_for_cohort
+from offerchef.operators.baskets import all_baskets, customer_baskets
 from offerchef.operators.generation import ModelFactory, generate_staged, stage, stamp_generated_at
 from offerchef.operators.lines import article_catalog, keep_condition, offer_lines
 from offerchef.operators.offers import (
@@ -100,7 +99,7 @@ def market_baskets(data: MarketData, opco: str, day: dt.date, limit: int | None
         return all_baskets(offers, catalog, keep, keys=()).select("customer_hash", "items")
     cohort = customer_cohort(distinct_customers(offers), limit)
     lines = offer_lines(filter_customers(offers, cohort), catalog, keep)
-    return baskets_for_cohort(cohort, lines)
+    return customer_baskets(cohort, lines)
 
 
 def every_day_baskets(data: MarketData, offers: DataFrame | None = None) -> DataFrame:

@@ -20,7 +20,13 @@ from offerchef.operators.deliveries import delivery_summary, late_deliveries
 from offerchef.operators.joins import checked_join
 from offerchef.operators.lines import food_flag, hierarchy_keys, keep_condition
 from offerchef.operators.prompts import render_prompts_by_market
-from offerchef.operators.replies import distinct_calls, is_usable, latest_usable, newest
+from offerchef.operators.replies import (
+    distinct_calls,
+    is_usable,
+    join_recipes_to_customers,
+    latest_usable,
+    newest,
+)
 from offerchef.plans.daily import MarketData, every_day_baskets, market_baskets, market_prompts
 from offerchef.profiles import applies_food_filter, customer_key, foreign_key_present, profiles_frame
 
@@ -531,6 +537,5 @@ def recipe_item_mentions(data: MarketData, replies: DataFrame) -> DataFrame:
 def pair_recipes_to_customers(cohort: DataFrame, replies: DataFrame, opco: str, day: dt.date) -> DataFrame:
     """Each cohort customer with their newest stored reply (NULL when none)."""
     r = replies.where((F.col("opco") == opco) & (F.col("process_date") == F.lit(day)) & F.col("recipe").isNotNull())
-    best = newest(r, ["customer_hash"])
-    j = cohort.join(best, cohort["customer_hash"].eqNullSafe(best["customer_hash"]), "left")
-    return j.select(cohort["customer_hash"], best["recipe"], best["generated_at"].alias("timestamp"))
+    best = newest(r, ["customer_hash"]).select("customer_hash", "recipe", F.col("generated_at").alias("timestamp"))
+    return join_recipes_to_customers(cohort.select("customer_hash"), best)

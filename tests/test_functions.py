@@ -2,7 +2,6 @@
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from offerchef.functions.text import fill_template, render_item_list, strip_leading_zeros
 
@@ -43,4 +42,3 @@ def test_digest_reply_matches_digest_model(spark):
 
     df = spark.createDataFrame([("sys", "usér ✓")], "s string, u string")
     assert df.select(digest_reply("s", "u")).first()[0] == DigestModel()("sys", "usér ✓")
-    assert F is not None
