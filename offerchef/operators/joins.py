@@ -26,9 +26,13 @@ def checked_join(
 ) -> DataFrame:
     """Join ``big`` to ``small``, broadcasting ``small`` when its row count is bounded.
 
-    Beyond the bound the join is left to Spark's shuffle joins, where adaptive
-    execution splits skewed partitions.
+    The small side is written once to the shared work folder, so counting it and
+    joining it never compute it twice. Beyond the bound the join is left to
+    Spark's shuffle joins, where adaptive execution splits skewed partitions.
     """
+    from offerchef.operators.generation import stage
+
+    small = stage(small, "join-side")
     if fits_broadcast(small, max_rows):
         small = F.broadcast(small)
     return big.join(small, on, how)

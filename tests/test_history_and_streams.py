@@ -57,3 +57,29 @@ def test_streaming_counts_survive_restart(spark):
     r = spark.read.schema(streams.COUNTS_SCHEMA).parquet(counts).first()
     assert (r["n_rows"], r["n_files"], r["n_deliveries"]) == (4, 2, 3)
     assert r["last_loaded_at"] == late.replace(tzinfo=None)
+
+
+def test_streaming_ingest_restart_neither_loses_nor_repeats(spark):
+    from offerchef.profiles import MarketProfile
+
+    profiles = {"RS": MarketProfile("RS", "loyalty_card_hash", True, "sr", "s", "{items}{n_extra}", 2, "t")}
+    base = tempfile.mkdtemp(dir="/tmp")
+    src, target, bad, ckpt = f"{base}/src", f"{base}/offers", f"{base}/bad", f"{base}/ckpt"
+    f1 = "RS/PersonalOffers/2024-05-01/offer_allocations_RS_20240501.csv"
+    f2 = "RS/PersonalOffers/2024-05-02/offer_allocations_RS_20240502.csv"
+    schema = "source_file string, line_no int, loaded_at timestamp, line string"
+    # Made-up landed files: the second lands days late and has one malformed line.
+    spark.createDataFrame([(f1, 1, T0, "promotion_header_id,loyalty_card_hash,material_number"),
+                           (f1, 2, T0, "P1,c1,101"), (f1, 3, T0, "P1,c1,101")], schema) \
+        .coalesce(1).write.mode("append").parquet(src)
+    streams.run_to_end(streams.start_offer_ingest(spark, src, profiles, target, bad, ckpt))
+    late = T0 + dt.timedelta(days=3)
+    spark.createDataFrame([(f2, 1, late, "material_number,loyalty_card_hash,promotion_header_id"),
+                           (f2, 2, late, "102,c2,P2"), (f2, 3, late, "1;2;3")], schema) \
+        .coalesce(1).write.mode("append").parquet(src)
+    streams.run_to_end(streams.start_offer_ingest(spark, src, profiles, target, bad, ckpt))
+    streams.run_to_end(streams.start_offer_ingest(spark, src, profiles, target, bad, ckpt))
+    rows = sorted((r["source_file"], r["promotion_header_id"], r["material_number"])
+                  for r in spark.read.parquet(target).collect())
+    assert rows == [(f1, "P1", "101"), (f1, "P1", "101"), (f2, "P2", "102")]
+    assert [r["line_no"] for r in spark.read.parquet(bad).collect()] == [3]
