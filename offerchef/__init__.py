@@ -17,4 +17,12 @@ Sub-packages:
 * ``streaming`` - Structured Streaming versions of ingest, counting and generation.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions of this package travel to the Python workers as code, so that executors
+# need no copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

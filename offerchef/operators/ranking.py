@@ -1,49 +1,38 @@
 """Distributed numbering of rows in a global order.
 
-A window without ``partitionBy`` moves every row into one task. For large inputs
-rows are instead range-partitioned by the order key, numbered inside each
-partition, and shifted by the row counts of the partitions before them (one small
-count per partition).
+A window without ``partitionBy`` would move every row into one task. Here the rows are
+range-partitioned by the order, sorted and written once to the shared work folder. A row's
+number is then the size of the files before its own plus its position in its file. Since
+the numbers come from stored files, a repeated task gives the same ones.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Up to this many rows a single-task window is used.
-SMALL_RANK_ROWS = 100_000
+from offerchef.sources.staging import stage
 
 
-def number_rows(df: DataFrame, order: Column, rank_col: str, partitions: int | None = None) -> DataFrame:
-    """Add ``rank_col`` = 1, 2, ... following ``order`` over the whole DataFrame."""
-    if df.count() <= SMALL_RANK_ROWS:
-        return df.withColumn(rank_col, F.row_number().over(Window.orderBy(order)))
-    spark = df.sparkSession
-    n = partitions or max(spark.sparkContext.defaultParallelism, 1)
-    ranged = (
-        df.repartitionByRange(n, order)
-        .sortWithinPartitions(order)
-        .withColumn("_part", F.spark_partition_id())
-    )
-    sizes = {r["_part"]: r["n"] for r in ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect()}
-    starts, acc = {}, 0
-    for p in sorted(sizes):
-        starts[p] = acc
-        acc += sizes[p]
-    schema = ranged.schema.add(rank_col, "long")
-
-    def add_rank(batches):
-        seen = 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            base = starts[int(pdf["_part"].iloc[0])] + seen
-            pdf[rank_col] = pd.Series(range(base + 1, base + 1 + len(pdf)), index=pdf.index, dtype="int64")
-            seen += len(pdf)
-            yield pdf
-
-    return ranged.mapInPandas(add_rank, schema).drop("_part")
-
+def number_rows(df: DataFrame, order: Column | list[Column], rank_col: str, first: int = 1) -> DataFrame:
+    """Add ``rank_col`` = ``first``, ``first`` + 1, ... following ``order`` over all rows.
 
+    Rows that tie in ``order`` get neighbouring numbers. An empty DataFrame stays empty.
+    """
+    keys = list(order) if isinstance(order, (list, tuple)) else [order]
+    staged = stage(df.repartitionByRange(*keys).sortWithinPartitions(*keys), "numbered")
+    name = F.col("_metadata.file_name")
+    file = F.struct(
+        F.regexp_extract(name, r"^part-(\d+)", 1).cast("long"),
+        F.regexp_extract(name, r"-c(\d+)", 1).cast("long"),
+    )
+    files = staged.groupBy(file.alias("_file")).agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = files.select(
+        F.col("_file").alias("_start_file"), F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start")
+    )
+    placed = staged.select("*", file.alias("_file"), F.col("_metadata.row_index").alias("_position"))
+    # One row for each file: never more than the shuffle has partitions.
+    return placed.join(F.broadcast(starts), F.col("_file") == F.col("_start_file")).select(
+        *[staged[c] for c in staged.columns], (F.col("_start") + F.col("_position") + first).alias(rank_col)
+    )

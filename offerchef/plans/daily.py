@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from offerchef.config import work_root
 from offerchef.operators.baskets import all_baskets, customer_baskets
-from offerchef.operators.generation import ModelFactory, generate_staged, stage, stamp_generated_at
+from offerchef.operators.generation import ModelFactory, generate_staged, stamp_generated_at
+from offerchef.sources.staging import stage
 from offerchef.operators.lines import article_catalog, keep_condition, offer_lines
 from offerchef.operators.offers import (
     customer_cohort,
