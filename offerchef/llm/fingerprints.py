@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: A phrase ends at a blank after one of these. With a letter among them, text without
+#: A phrase ends at a blank after one of these. With letters among them, text without
 #: sentences has phrases too. Each cut depends on the text beside it alone, so an edit leaves
 #: all other phrases as they are.
-PHRASE_END = r"(?<=[.!?|%gG] )"
+PHRASE_END = r"(?<=[.!?,|%dgDG] )"
 #: Window groups for each shuffle partition, so that the groups spread evenly.
 GROUPS = 4
 
