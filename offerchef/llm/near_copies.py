@@ -90,6 +90,8 @@ def search_trees(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a query's row and another row of its shard within ``radius`` bits."""
     ask, at, found = queries, roots[queries], []
+    if not len(edges):  # every tree is a lone root
+        return ask[:0], ask[:0]
     while len(ask):
         apart = np.bitwise_count(prints[ask] ^ prints[at]).astype(np.int64)
         near = (apart <= radius) & (ask != at)
@@ -97,8 +99,8 @@ def search_trees(
         steps = []
         for by in range(-radius, radius + 1):
             key = at * 65 + apart + by
-            place = np.minimum(np.searchsorted(edges, key), len(edges) - 1) if len(edges) else key
-            there = (apart + by >= 0) & (apart + by <= 64) & (edges[place] == key) if len(edges) else key < 0
+            place = np.minimum(np.searchsorted(edges, key), len(edges) - 1)
+            there = (apart + by >= 0) & (apart + by <= 64) & (edges[place] == key)
             steps.append((ask[there], nodes[place[there]]))
         ask, at = (np.concatenate(x) for x in zip(*steps))
     return tuple(np.concatenate(x) for x in zip(*found)) if found else (ask, at)

@@ -10,6 +10,7 @@ at once and only each group's last sequences are padded.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -55,12 +56,14 @@ class WordEncoder:
         self.known: dict[str, bytes] = {"": b""}
 
     def _chunk(self, chunk: str) -> bytes:
-        if self.PLAIN.fullmatch(chunk) and "<|" not in chunk:
+        if chunk.isascii() and chunk.isalpha():
+            ids = self.fast.encode_ordinary(chunk.lower() + "A")
+        elif self.PLAIN.fullmatch(chunk) and "<|" not in chunk:
             words = self.WORDS.findall(chunk.replace("Σ", "σ").lower())
             ids = self.fast.encode_ordinary("A".join(words) + "A")
         else:
             ids = self.tokenizer.encode(chunk, add_special_tokens=False).ids
-        return np.array(ids, dtype="<u4").tobytes()
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers; none for null."""
