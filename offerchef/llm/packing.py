@@ -26,7 +26,9 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 GROUP_PIECES = 4096
 #: Words kept with their ids before a task starts anew.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 200_000
+#: Pieces that a task hands on at a time.
+BATCH_PIECES = 512
 
 
 class WordEncoder:
@@ -90,15 +92,18 @@ def cut_documents(
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = WordEncoder(path)
+        rows: list[tuple] = []
         for batch in batches:
-            rows = []
             for document, text in zip(batch[key], batch["_text"]):
+                if len(rows) >= BATCH_PIECES:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows = []
                 ids = encoder.encode(text) + end
                 for at in range(0, len(ids), 4 * length):
                     piece = ids[at : at + 4 * length]
                     row = (document, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4)
-                    rows.append((*row, np.frombuffer(piece, dtype="<u4").astype("int32")) if with_ids else row)
-            yield pd.DataFrame(rows, columns=columns)
+                    rows.append((*row, np.frombuffer(piece, dtype="<i4")) if with_ids else row)
+        yield pd.DataFrame(rows, columns=columns)
 
     kind = documents.schema[key].dataType.simpleString()
     schema = f"`{key}` {kind}, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * with_ids
