@@ -1,4 +1,4 @@
-"""Session-level settings shared by all jobs: work folders and size limits."""
+"""Session-level settings shared by all jobs: the shared work folder."""
 
 from __future__ import annotations
 
@@ -6,13 +6,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Largest row count a side may have to be broadcast to every executor. Sides are
-# counted before the join; a larger side falls back to a shuffle join.
-BROADCAST_MAX_ROWS = 2_000_000
-
-# Largest cohort that is broadcast as a filter; larger cohorts are joined by shuffle.
-COHORT_BROADCAST_MAX_ROWS = 1_000_000
-
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
@@ -30,14 +23,6 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint`` use the configured shared folder."""
-    root = work_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{root}/rdd")
-    return root
-
-
 def fresh_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder below the work root for one run's files."""
     return f"{work_root(spark)}/offerchef/{label}/{uuid.uuid4().hex}"

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerchef.operators.joins import checked_join
+from offerchef.operators.joins import join_small_side
 
 def empty_items() -> Column:
     return F.array().cast("array<string>")
@@ -54,7 +54,7 @@ def all_baskets(offers: DataFrame, catalog: DataFrame, keep: Column, keys: Seque
     still appear; ``keep`` selects the catalog rows that count as basket lines.
     """
     matched = catalog.withColumn("_hit", F.lit(True))
-    joined = checked_join(offers, matched, ["opco", "material_number"], "left")
+    joined = join_small_side(offers, matched, ["opco", "material_number"], "left")
     use = F.coalesce(F.col("_hit") & keep, F.lit(False)) & F.col("customer_hash").isNotNull()
     group = [*keys, "customer_hash"]
     counted = joined.groupBy(*group, F.when(use, F.col("article_ft")).alias("name"), use.alias("use")).agg(

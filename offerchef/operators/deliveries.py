@@ -4,8 +4,7 @@ Every offer row carries the ``source_file`` it came from and the ``loaded_at`` t
 of that delivery. The current rows of a file are those of its latest delivery.
 The latest delivery per file is a small aggregate (one row per file) that is
 computed with map-side partial aggregation, so a file holding a large share of all
-rows never lands in one task; it is then applied as a size-checked broadcast
-semi-join.
+rows never lands in one task; it is then applied as a semi-join, broadcast if small.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerchef.operators.joins import checked_join
+from offerchef.operators.joins import join_small_side
 
 
 def latest_deliveries(offers: DataFrame) -> DataFrame:
@@ -23,7 +22,7 @@ def latest_deliveries(offers: DataFrame) -> DataFrame:
 
 def current_offers(offers: DataFrame) -> DataFrame:
     """Rows of the latest delivery of each source file, repeated lines kept."""
-    return checked_join(offers, latest_deliveries(offers), ["source_file", "loaded_at"], "left_semi")
+    return join_small_side(offers, latest_deliveries(offers), ["source_file", "loaded_at"], "left_semi")
 
 
 def delivery_summary(offers: DataFrame) -> DataFrame:

@@ -1,38 +1,16 @@
-"""Joins whose small side is broadcast only after its size has been checked."""
+"""Joins of a large table with a side that is usually small."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from offerchef.config import BROADCAST_MAX_ROWS
+from offerchef.sources.staging import stage
 
 
-def fits_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``small`` has at most ``max_rows`` rows.
+def join_small_side(big: DataFrame, small: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
+    """Join ``big`` to ``small``, which is written once to the shared work folder.
 
-    A plain ``count`` runs on every partition in parallel and aggregates partial
-    counts; ``limit(n).count()`` would funnel rows through a single task.
+    Spark then knows its size in bytes: below ``spark.sql.autoBroadcastJoinThreshold`` it is
+    broadcast and ``big`` isn't shuffled; above, a shuffle join splits skewed partitions.
     """
-    return small.count() <= max_rows
-
-
-def checked_join(
-    big: DataFrame,
-    small: DataFrame,
-    on: str | list[str] | Column,
-    how: str = "inner",
-    max_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
-    """Join ``big`` to ``small``, broadcasting ``small`` when its row count is bounded.
-
-    The small side is written once to the shared work folder, so counting it and
-    joining it never compute it twice. Beyond the bound the join is left to
-    Spark's shuffle joins, where adaptive execution splits skewed partitions.
-    """
-    from offerchef.sources.staging import stage
-
-    small = stage(small, "join-side")
-    if fits_broadcast(small, max_rows):
-        small = F.broadcast(small)
-    return big.join(small, on, how)
+    return big.join(stage(small, "join-side"), on, how)

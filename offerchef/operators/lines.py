@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerchef.functions.text import strip_leading_zeros
-from offerchef.operators.joins import checked_join
+from offerchef.operators.joins import join_small_side
 
 LINE_COLUMNS = ["promotion_header_id", "customer_hash", "material_number", "department", "article_ft"]
 
@@ -46,26 +46,26 @@ def article_names(articles: DataFrame) -> DataFrame:
 def food_flag(rows: DataFrame, food_departments: DataFrame) -> DataFrame:
     """Add ``is_food``: the row's department is exactly a food department of its market."""
     food = food_departments.select("opco", "department").distinct().withColumn("is_food", F.lit(True))
-    return checked_join(rows, food, ["opco", "department"], "left").withColumn(
+    return join_small_side(rows, food, ["opco", "department"], "left").withColumn(
         "is_food", F.coalesce(F.col("is_food"), F.lit(False))
     )
 
 
 def join_hierarchy(offers: DataFrame, hierarchy: DataFrame) -> DataFrame:
     """Attach every hierarchy row of the same market whose stripped number equals the offer's."""
-    return checked_join(offers, hierarchy_keys(hierarchy), ["opco", "material_number"], "inner")
+    return join_small_side(offers, hierarchy_keys(hierarchy), ["opco", "material_number"], "inner")
 
 
 def join_food_departments(lines: DataFrame, food_departments: DataFrame) -> DataFrame:
     """Keep lines whose department is on the market's food list; never multiplies rows."""
     food = food_departments.select("opco", "department")
-    return checked_join(lines, food, ["opco", "department"], "left_semi")
+    return join_small_side(lines, food, ["opco", "department"], "left_semi")
 
 
 def join_article_names(lines: DataFrame, articles: DataFrame) -> DataFrame:
     """Attach every article row whose stripped number equals the line's stripped hierarchy number."""
     keyed = lines.withColumn("stripped", strip_leading_zeros("article_number"))
-    return checked_join(keyed, article_names(articles), ["opco", "stripped"], "inner").drop("stripped")
+    return join_small_side(keyed, article_names(articles), ["opco", "stripped"], "inner").drop("stripped")
 
 
 def article_catalog(hierarchy: DataFrame, articles: DataFrame, food_departments: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def offer_lines(offers: DataFrame, catalog: DataFrame, keep: Column | bool = Tru
     condition such as ``is_food OR NOT food_filter(opco)``.
     """
     cond = F.lit(keep) if isinstance(keep, bool) else keep
-    return checked_join(offers, catalog, ["opco", "material_number"], "inner").where(cond)
+    return join_small_side(offers, catalog, ["opco", "material_number"], "inner").where(cond)
 
 
 def keep_condition(food_filter: Column | bool) -> Column:

@@ -12,9 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerchef.config import COHORT_BROADCAST_MAX_ROWS
-from offerchef.operators.deliveries import current_offers
-from offerchef.operators.joins import checked_join
+from offerchef.operators.deliveries import current_offers, latest_deliveries
+from offerchef.operators.joins import join_small_side
 from offerchef.operators.ranking import number_rows
 from offerchef.profiles import MarketProfile, customer_key
 
@@ -24,14 +23,17 @@ OFFER_COLUMNS = ["promotion_header_id", "customer_hash", "material_number"]
 def market_day_offers(offers: DataFrame, profile: MarketProfile, day: dt.date) -> DataFrame:
     """Current offers of one market and day, with ``customer_hash`` from the profile.
 
-    The market and day filters reach the Parquet scan before the delivery check.
+    A file's latest delivery is found among all its rows, whatever their market or day. The
+    market and day filters reach the Parquet scan of the rows themselves.
     """
     if profile.customer_column not in offers.columns:
         raise ValueError(
             f"offers have no column {profile.customer_column!r} for market {profile.opco}"
         )
     day_rows = offers.where((F.col("opco") == F.lit(profile.opco)) & (F.col("process_date") == F.lit(day)))
-    return current_offers(day_rows).select(
+    files = day_rows.select("source_file").distinct()
+    latest = latest_deliveries(join_small_side(offers.select("source_file", "loaded_at"), files, "source_file", "left_semi"))
+    return join_small_side(day_rows, latest, ["source_file", "loaded_at"], "left_semi").select(
         "opco",
         "process_date",
         "source_file",
@@ -86,7 +88,7 @@ def customer_cohort(customers: DataFrame, limit: int | None = 20) -> DataFrame:
 def filter_customers(offers: DataFrame, cohort: DataFrame) -> DataFrame:
     """Offers whose customer equals a cohort key (plain equality: NULL never matches)."""
     keys = cohort.select("customer_hash").where(F.col("customer_hash").isNotNull())
-    return checked_join(offers, keys, "customer_hash", "left_semi", COHORT_BROADCAST_MAX_ROWS)
+    return join_small_side(offers, keys, "customer_hash", "left_semi")
 
 
 def customer_offer_lookup(offers: DataFrame, customer: str | None) -> DataFrame:

@@ -23,8 +23,7 @@ from pyspark.sql import functions as F
 
 from offerchef.config import work_root
 from offerchef.operators.baskets import all_baskets, customer_baskets
-from offerchef.operators.generation import ModelFactory, generate_staged, stamp_generated_at
-from offerchef.sources.staging import stage
+from offerchef.operators.generation import ModelFactory, generate_staged, stamp_generated_at, usable_reply
 from offerchef.operators.lines import article_catalog, keep_condition, offer_lines
 from offerchef.operators.offers import (
     customer_cohort,
@@ -36,7 +35,8 @@ from offerchef.operators.offers import (
 from offerchef.operators.prompts import render_prompts, render_prompts_by_market
 from offerchef.operators.replies import append_reply_log, latest_usable, merge_history, read_reply_log
 from offerchef.profiles import MarketProfile, applies_food_filter, load_profiles, profile_for, profiles_frame
-from offerchef.sources.catalog import read_table, register_table, write_partitions, write_snapshot
+from offerchef.sources.catalog import read_table, register_table, require_location, write_partitions, write_snapshot
+from offerchef.sources.staging import stage
 from offerchef.tables import Tables
 
 
@@ -133,6 +133,11 @@ def recipe_location(spark: SparkSession, profile: MarketProfile, output_root: st
     return f"{root.rstrip('/')}/{profile.opco}/my_recipe"
 
 
+def require_free_table(spark: SparkSession, profile: MarketProfile, output_root: str | None = None) -> None:
+    """Raise if the market's table name belongs to another location, before anything is called or written."""
+    require_location(spark, profile.recipe_table, recipe_location(spark, profile, output_root))
+
+
 def publish(spark: SparkSession, rows: DataFrame, profile: MarketProfile, location: str, fmt: str = "parquet") -> DataFrame:
     """Overwrite the market's location, register its table if absent, read it back."""
     write_snapshot(rows, location, fmt)
@@ -141,18 +146,19 @@ def publish(spark: SparkSession, rows: DataFrame, profile: MarketProfile, locati
 
 
 def run_daily(spark: SparkSession, data: MarketData, opco: str, day: dt.date, model_factory: ModelFactory,
-              limit: int | None = 20, at: dt.datetime | None = None, output_root: str | None = None,
+              limit: int | None = None, at: dt.datetime | None = None, output_root: str | None = None,
               fmt: str = "parquet", **gen_kwargs) -> DataFrame:
     """The whole daily job for one market; returns the published table."""
     profile = data.profile(opco)
     require_offers(data, opco, day)
+    require_free_table(spark, profile, output_root)
     at = at or dt.datetime.now(dt.timezone.utc)
     recipes = generate_recipes(data, opco, day, model_factory, limit, **gen_kwargs)
     return publish(spark, stamp_generated_at(recipes, at), profile, recipe_location(spark, profile, output_root), fmt)
 
 
 def run_all_markets(spark: SparkSession, data: MarketData, day: dt.date, model_factory: ModelFactory,
-                    limit: int | None = 20, at: dt.datetime | None = None, output_root: str | None = None,
+                    limit: int | None = None, at: dt.datetime | None = None, output_root: str | None = None,
                     fmt: str = "parquet", **gen_kwargs) -> DataFrame:
     """The daily job for every market profile in one generation job.
 
@@ -162,6 +168,8 @@ def run_all_markets(spark: SparkSession, data: MarketData, day: dt.date, model_f
     """
     at = at or dt.datetime.now(dt.timezone.utc)
     markets = sorted(data.profiles)
+    for m in markets:
+        require_free_table(spark, data.profile(m), output_root)
     present = [m for m in markets if not data.day_offers(m, day).isEmpty()]
     missing = [m for m in markets if m not in present]
     parts = [market_baskets(data, m, day, limit).withColumn("opco", F.lit(m)) for m in present]
@@ -242,6 +250,7 @@ def run_resume(spark: SparkSession, data: MarketData, opco: str, day: dt.date, m
     """
     profile = data.profile(opco)
     require_offers(data, opco, day)
+    require_free_table(spark, profile, output_root)
     at = at or dt.datetime.now(dt.timezone.utc)
     prompts = market_prompts(data, opco, day, limit).select("customer_hash", "system_message", "user_message")
     stored = stored_replies(spark, replies, log_path).where(
@@ -342,7 +351,7 @@ def run_retry(spark: SparkSession, data: MarketData, replies: DataFrame, model_f
     prompts = render_prompts_by_market(wanted, profiles_frame(spark, data.profiles))
     generated = generate_staged(
         prompts.select(*keys, "system_message", "user_message"), model_factory, label="replies-retry",
-        calls_col="calls", attempts=max_attempts, fail=False, **gen_kwargs,
+        calls_col="calls", attempts=max_attempts, fail=False, usable=usable_reply, **gen_kwargs,
     )
     log = reply_log_rows(generated, None, None, at, "calls")
     append_reply_log(log, log_path)

@@ -250,12 +250,8 @@ def retry_failed_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recipe_history_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge every stored reply into a new history, one market at a time (batch order is free)."""
-    replies = _replies(spark, tables_dir)
-    path = fresh_path(spark, "history")
-    hist = None
-    for opco in sorted(_data(spark, tables_dir).profiles):
-        hist = merge_history(spark, replies.where(F.col("opco") == opco), path)
+    """Merge every stored reply into a new history."""
+    hist = merge_history(spark, _replies(spark, tables_dir), fresh_path(spark, "history"))
     return hist.select("opco", "process_date", "customer_hash", "recipe", "generated_at")
 
 
@@ -283,12 +279,15 @@ def offer_file_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recipes_from_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from offerchef.streaming.offers import ingest_batch
+
     t = Tables(spark, tables_dir)
     profiles = _data(spark, tables_dir).profiles
     lines = t.offer_file_lines.where(
         F.col("source_file").rlike(landed_lines.day_file_pattern(MARKET, LANDED_DAY))
     )
-    rows = landed_lines.ingest_rows(landed_lines.latest_lines(lines), profiles, OFFER_TABLE_COLUMNS)
+    rows = ingest_batch(spark, landed_lines.latest_lines(lines), profiles, fresh_path(spark, "offers-ingested"),
+                        fresh_path(spark, "quarantine"), column_order=OFFER_TABLE_COLUMNS)
     if rows.isEmpty():
         raise daily.NoOffersError(f"no valid offer lines landed for {MARKET} on {LANDED_DAY}")
     data = MarketData.from_tables(t, offers=rows)
@@ -303,8 +302,8 @@ def offers_streaming_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     profiles = _data(spark, tables_dir).profiles
     target = fresh_path(spark, "stream-offers")
-    q = start_offer_ingest(spark, tables_dir, profiles, target, fresh_path(spark, "stream-quarantine"),
-                           fresh_path(spark, "stream-ckpt"), file_glob="offer_file_lines.parquet",
+    q = start_offer_ingest(spark, f"{tables_dir}/offer_file_lines.parque[t]", profiles, target, fresh_path(spark, "stream-quarantine"),
+                           fresh_path(spark, "stream-ckpt"), max_files_per_trigger=None,
                            column_order=OFFER_TABLE_COLUMNS)
     run_to_end(q)
     return spark.read.parquet(target)
@@ -315,8 +314,7 @@ def streaming_offer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     t = Tables(spark, tables_dir)
     counts = fresh_path(spark, "stream-counts")
-    q = start_offer_counts(spark, tables_dir, t.offers.schema, counts, fresh_path(spark, "stream-ckpt"),
-                           file_glob="offer_allocations.parquet")
+    q = start_offer_counts(spark, f"{tables_dir}/offer_allocations.parque[t]", t.offers.schema, counts, fresh_path(spark, "stream-ckpt"))
     run_to_end(q)
     return spark.read.schema(COUNTS_SCHEMA).parquet(counts)
 
@@ -327,9 +325,8 @@ def streaming_recipe_generation(spark: SparkSession, tables_dir: str) -> DataFra
     t = Tables(spark, tables_dir)
     d = _data(spark, tables_dir)
     state = fresh_path(spark, "stream-state")
-    q = start_recipe_generation(spark, tables_dir, t.offers.schema, d, digest_model,
-                                fresh_path(spark, "stream-landed"), state, fresh_path(spark, "stream-ckpt"),
-                                file_glob="offer_allocations.parquet")
+    q = start_recipe_generation(spark, f"{tables_dir}/offer_allocations.parque[t]", t.offers.schema, d, digest_model,
+                                fresh_path(spark, "stream-landed"), state, fresh_path(spark, "stream-ckpt"))
     run_to_end(q)
     return read_generation_state(spark, state)
 

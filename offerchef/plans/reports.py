@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from offerchef.functions.text import code_point_length, strip_leading_zeros
 from offerchef.operators.baskets import all_baskets
 from offerchef.operators.deliveries import delivery_summary, late_deliveries
-from offerchef.operators.joins import checked_join
+from offerchef.operators.joins import join_small_side
 from offerchef.operators.lines import food_flag, hierarchy_keys, keep_condition
 from offerchef.operators.prompts import render_prompts_by_market
 from offerchef.operators.replies import (
@@ -245,7 +245,7 @@ def department_code_anomalies(data: MarketData, prefixes: dict[str, str] | None
 
 def department_mix(data: MarketData) -> DataFrame:
     hier = food_flag(hierarchy_keys(data.hierarchy), data.food_departments)
-    lines = checked_join(data.all_offers(), hier, ["opco", "material_number"], "inner")
+    lines = join_small_side(data.all_offers(), hier, ["opco", "material_number"], "inner")
     return lines.groupBy("opco", "department").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_distinct("customer_hash").alias("n_customers"),
@@ -254,7 +254,7 @@ def department_mix(data: MarketData) -> DataFrame:
 
 
 def customer_food_share(data: MarketData) -> DataFrame:
-    lines = checked_join(data.all_offers(), data.catalog(), ["opco", "material_number"], "inner")
+    lines = join_small_side(data.all_offers(), data.catalog(), ["opco", "material_number"], "inner")
     g = lines.where(F.col("customer_hash").isNotNull()).groupBy("opco", "customer_hash").agg(
         F.count(F.lit(1)).alias("lines"), count_where(F.col("is_food")).alias("food_lines")
     )
@@ -339,7 +339,7 @@ def distinct_prompts(data: MarketData, opco: str, day: dt.date) -> DataFrame:
 
 def food_filter_impact(data: MarketData) -> DataFrame:
     offers = data.all_offers()
-    lines = checked_join(offers, data.catalog(), ["opco", "material_number"], "inner")
+    lines = join_small_side(offers, data.catalog(), ["opco", "material_number"], "inner")
     line_counts = lines.groupBy(*DAY).agg(
         F.count(F.lit(1)).alias("lines_all"), count_where(F.col("is_food")).alias("lines_food")
     )
@@ -384,7 +384,7 @@ def material_status(data: MarketData, opco: str | None = None) -> DataFrame:
 
 def offer_match_rates(data: MarketData) -> DataFrame:
     status = material_status(data)
-    o = checked_join(data.all_offers(), status, ["opco", "material_number"], "left")
+    o = join_small_side(data.all_offers(), status, ["opco", "material_number"], "left")
     return o.groupBy(*DAY).agg(
         F.count(F.lit(1)).alias("n_offers"),
         count_where(F.col("has_hierarchy")).alias("matched_hierarchy"),
@@ -396,7 +396,7 @@ def offer_match_rates(data: MarketData) -> DataFrame:
 def unmatched_offer_lines(data: MarketData, opco: str, day: dt.date) -> DataFrame:
     p = data.profile(opco)
     status = material_status(data, opco)
-    o = checked_join(data.day_offers(opco, day), status, ["opco", "material_number"], "left")
+    o = join_small_side(data.day_offers(opco, day), status, ["opco", "material_number"], "left")
     reason = (
         F.when(F.col("material_number").isNull(), F.lit("null_material"))
         .when(F.col("has_hierarchy").isNull(), F.lit("no_hierarchy"))
@@ -413,7 +413,7 @@ def empty_basket_customers(data: MarketData, opco: str, day: dt.date) -> DataFra
     offers = data.day_offers(opco, day)
     baskets = market_baskets(data, opco, day, None).where(F.size("items") == 0).select("customer_hash")
     status = material_status(data, opco)
-    per = checked_join(offers, status, ["opco", "material_number"], "left").groupBy("customer_hash").agg(
+    per = join_small_side(offers, status, ["opco", "material_number"], "left").groupBy("customer_hash").agg(
         F.count(F.lit(1)).alias("n_offers"),
         F.max(F.coalesce("has_hierarchy", F.lit(False))).alias("any_hierarchy"),
         F.max(F.coalesce("has_food", F.lit(False))).alias("any_food"),

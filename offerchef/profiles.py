@@ -13,9 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest profile table accepted; profiles are configuration, one row per market.
-MAX_PROFILES = 1000
-
 
 @dataclass(frozen=True)
 class MarketProfile:
@@ -31,11 +28,8 @@ class MarketProfile:
 
 def load_profiles(profiles: DataFrame) -> dict[str, MarketProfile]:
     """Read the profile table into a dict keyed by market."""
-    rows = profiles.limit(MAX_PROFILES + 1).collect()
-    if len(rows) > MAX_PROFILES:
-        raise ValueError(f"more than {MAX_PROFILES} market profiles")
     out: dict[str, MarketProfile] = {}
-    for r in rows:
+    for r in profiles.collect():
         if r["opco"] in out:
             raise ValueError(f"market {r['opco']!r} has two profiles")
         out[r["opco"]] = MarketProfile(

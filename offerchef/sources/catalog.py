@@ -54,6 +54,14 @@ def table_location(spark: SparkSession, name: str) -> str | None:
     return None
 
 
+def require_location(spark: SparkSession, name: str, path: str) -> bool:
+    """True if the table exists at ``path``, False if the name is free; raises if it points elsewhere."""
+    existing = table_location(spark, name)
+    if existing is not None and _normalise(existing) != _normalise(path):
+        raise TableLocationError(f"table {name} points at {existing}, not {path}")
+    return existing is not None
+
+
 def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
                    columns_ddl: str = RECIPE_TABLE_DDL) -> bool:
     """Create an external table over ``path`` if the name is free; True when created.
@@ -61,10 +69,7 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
     An existing table at the same location is refreshed so reads see the newest
     files; an existing table elsewhere raises :class:`TableLocationError`.
     """
-    existing = table_location(spark, name)
-    if existing is not None:
-        if _normalise(existing) != _normalise(path):
-            raise TableLocationError(f"table {name} points at {existing}, not {path}")
+    if require_location(spark, name, path):
         spark.catalog.refreshTable(name)
         return False
     spark.sql(

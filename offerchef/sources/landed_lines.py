@@ -16,7 +16,7 @@ Rules:
 * fields bind by header name; empty fields become NULL; nothing is trimmed.
 
 All of it is native Spark expressions. Headers are one row per delivered file and
-are attached with a size-checked broadcast join, so a very large file is never
+are attached with a join that broadcasts them if they are small, so a very large file is never
 gathered into one task.
 """
 
@@ -27,12 +27,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerchef.operators.joins import checked_join
+from offerchef.operators.joins import join_small_side
 from offerchef.profiles import MarketProfile, customer_columns
 
 PATH_PATTERN = r"(?:^|/)([^/]+)/PersonalOffers/([0-9]{4}-[0-9]{2}-[0-9]{2})/offer_allocations_[^/]*\.csv$"
-# Split on commas that are followed by an even number of double quotes.
-SPLIT_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 BOM = "﻿"
 
 
@@ -45,7 +43,7 @@ def path_day(source_file: Column) -> Column:
 
 
 def _drop_final_cr(c: Column) -> Column:
-    return F.regexp_replace(c, "\r$", "")
+    return F.regexp_replace(c, r"\r\z", "")
 
 
 def headers(lines: DataFrame) -> DataFrame:
@@ -65,9 +63,17 @@ def _unquote(field: Column) -> Column:
     return F.when(value == "", F.lit(None)).otherwise(value)
 
 
-def split_fields(text: Column) -> Column:
-    """Fields of a CSV line, split on commas outside double quotes, quotes kept."""
-    return F.split(text, SPLIT_OUTSIDE_QUOTES, -1)
+def split_fields(text: Column | str) -> Column:
+    """Fields of a CSV line, split on commas outside double quotes, quotes kept.
+
+    Between quotes, every second piece is outside. Commas there become line ends, which a
+    single line can't hold, and those separate the fields. An open quote lasts to the end.
+    """
+    pieces = F.transform(
+        F.split(text, '"', -1),
+        lambda piece, i: F.when(i % 2 == 0, F.translate(piece, ",", "\n")).otherwise(piece),
+    )
+    return F.split(F.array_join(pieces, '"'), "\n", -1)
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
@@ -78,7 +84,7 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     """
     data = lines.where(F.col("line_no") > 1).withColumn("_text", _drop_final_cr(F.col("line")))
     data = data.where(F.col("_text") != "")
-    with_header = checked_join(data, headers(lines), ["source_file", "loaded_at"], "inner")
+    with_header = join_small_side(data, headers(lines), ["source_file", "loaded_at"], "inner")
     n_quotes = F.length("_text") - F.length(F.replace(F.col("_text"), F.lit('"'), F.lit("")))
     fields = split_fields(F.col("_text"))
     n_fields = F.size(fields)
@@ -107,6 +113,15 @@ def field_by_name(name: str) -> Column:
     return F.when(pos > 0, _unquote(F.try_element_at(F.col("fields"), pos.cast("int"))))
 
 
+def has_required_columns(profiles: dict[str, MarketProfile]) -> Column:
+    """The header names the columns that an offer of its market needs; others don't matter."""
+    found = F.lit(False)
+    for p in profiles.values():
+        needed = [F.array_contains("header_columns", c) for c in ("promotion_header_id", p.customer_column, "material_number")]
+        found = found | ((F.col("opco") == p.opco) & needed[0] & needed[1] & needed[2])
+    return found
+
+
 def header_ok(profiles: dict[str, MarketProfile]) -> Column:
     """The header names the required columns of its market and not another market's key."""
     cols = customer_columns(profiles)
@@ -128,7 +143,7 @@ def header_ok(profiles: dict[str, MarketProfile]) -> Column:
 def latest_lines(lines: DataFrame) -> DataFrame:
     """Lines of the latest delivery of each file."""
     latest = lines.groupBy("source_file").agg(F.max("loaded_at").alias("loaded_at"))
-    return checked_join(lines, latest, ["source_file", "loaded_at"], "left_semi")
+    return join_small_side(lines, latest, ["source_file", "loaded_at"], "left_semi")
 
 
 def quarantine(lines: DataFrame) -> DataFrame:
@@ -136,6 +151,15 @@ def quarantine(lines: DataFrame) -> DataFrame:
     return parsed_lines(lines).where(F.col("reason").isNotNull()).select("source_file", "line_no", "reason", "line")
 
 
+def unloaded_lines(lines: DataFrame, profiles: dict[str, MarketProfile]) -> DataFrame:
+    """All data lines that :func:`ingest_rows` leaves out: malformed ones and those of files with an unusable header."""
+    reason = F.coalesce("reason", F.when(~has_required_columns(profiles), "missing_column"))
+    return (
+        parsed_lines(lines).withColumn("reason", reason).where(F.col("reason").isNotNull())
+        .select("source_file", "line_no", "reason", "line")
+    )
+
+
 def ingest_rows(lines: DataFrame, profiles: dict[str, MarketProfile],
                 column_order: list[str] | None = None) -> DataFrame:
     """Valid data lines of files with a usable header, as offer rows.
@@ -144,7 +168,7 @@ def ingest_rows(lines: DataFrame, profiles: dict[str, MarketProfile],
     column per market customer key (the other markets' are NULL), material_number.
     ``column_order`` (for example the target table's columns) fixes the column order.
     """
-    parsed = parsed_lines(lines).where(F.col("reason").isNull()).where(header_ok(profiles))
+    parsed = parsed_lines(lines).where(F.col("reason").isNull()).where(has_required_columns(profiles))
     key_cols = []
     for c in customer_columns(profiles):
         owner = [p.opco for p in profiles.values() if p.customer_column == c]
@@ -209,12 +233,11 @@ def scan_landed_offers(lines: DataFrame, profile: MarketProfile, day: dt.date) -
     when no file exists for the day or a header lacks the customer column.
     """
     day_lines = latest_lines(lines.where(F.col("source_file").rlike(day_file_pattern(profile.opco, day))))
-    head_rows = headers(day_lines).select("source_file", "header_columns").limit(10_001).collect()
-    if not head_rows:
+    if day_lines.isEmpty():
         raise FileNotFoundError(f"no offer file for {profile.opco} on {day}")
-    for r in head_rows:
-        if profile.customer_column not in r["header_columns"]:
-            raise ValueError(f"{r['source_file']}: header has no {profile.customer_column!r} column")
+    bad = headers(day_lines).where(~F.array_contains("header_columns", profile.customer_column)).first()
+    if bad:
+        raise ValueError(f"{bad['source_file']}: header has no {profile.customer_column!r} column")
     parsed = parsed_lines(day_lines)
     return parsed.select(
         field_by_name("promotion_header_id").alias("promotion_header_id"),

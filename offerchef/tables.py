@@ -11,6 +11,7 @@ ARTICLE_HIERARCHY = "article_hierarchy"
 FOOD_DEPARTMENTS = "food_departments"
 MARKET_PROFILES = "market_profiles"
 RECIPE_REPLIES = "recipe_replies"
+PUBLISHED_RECIPES = "published_recipes"
 
 
 class Tables:
@@ -50,3 +51,7 @@ class Tables:
     @property
     def recipe_replies(self) -> DataFrame:
         return self.read(RECIPE_REPLIES)
+
+    @property
+    def published_recipes(self) -> DataFrame:
+        return self.read(PUBLISHED_RECIPES)

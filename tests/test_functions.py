@@ -42,3 +42,14 @@ def test_digest_reply_matches_digest_model(spark):
 
     df = spark.createDataFrame([("sys", "usér ✓")], "s string, u string")
     assert df.select(digest_reply("s", "u")).first()[0] == DigestModel()("sys", "usér ✓")
+
+
+def test_rows_are_numbered_without_gaps_at_any_size(spark):
+    from pyspark.sql import functions as F
+
+    from offerchef.operators.ranking import number_rows
+
+    rows = spark.range(200_000).select((F.col("id") * 7919 % 200_000).alias("k")).repartition(5)
+    found = number_rows(rows, F.col("k"), "n").agg(F.count(F.lit(1)), F.sum((F.col("n") != F.col("k") + 1).cast("int"))).first()
+    assert tuple(found) == (200_000, 0)
+    assert number_rows(rows.limit(0), F.col("k"), "n").count() == 0

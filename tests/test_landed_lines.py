@@ -52,3 +52,12 @@ def test_header_check(spark):
     assert got[F1]["header_columns"] == ["material_number", "promotion_header_id", "loyalty_card_hash"]
     assert got[F1]["header_ok"] is True and got[F1]["n_valid"] == 4 and got[F1]["n_rejected"] == 3
     assert got[F2]["header_ok"] is False
+
+
+def test_fields_split_outside_quotes_only(spark):
+    from offerchef.sources.landed_lines import split_fields
+
+    cases = {'P1,"c1,5': ["P1", '"c1,5'], 'a,"b,c",d': ["a", '"b,c"', "d"], "": [""], ",": ["", ""], '"x""y",z': ['"x""y"', "z"]}
+    rows = spark.createDataFrame([(k,) for k in [*cases, '"q",' * 20_000]], "line string").select("line", split_fields("line").alias("f"))
+    found = {r["line"]: r["f"] for r in rows.collect()}
+    assert {k: found[k] for k in cases} == cases and len(found['"q",' * 20_000]) == 20_001
