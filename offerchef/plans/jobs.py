@@ -303,10 +303,10 @@ def offers_streaming_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     profiles = _data(spark, tables_dir).profiles
     target = fresh_path(spark, "stream-offers")
     q = start_offer_ingest(spark, f"{tables_dir}/offer_file_lines.parque[t]", profiles, target, fresh_path(spark, "stream-quarantine"),
-                           fresh_path(spark, "stream-ckpt"), max_files_per_trigger=None,
+                           fresh_path(spark, "stream-ckpt"),
                            column_order=OFFER_TABLE_COLUMNS)
     run_to_end(q)
-    return spark.read.parquet(target)
+    return spark.read.parquet(target).drop("batch_id")
 
 
 def streaming_offer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

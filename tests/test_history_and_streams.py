@@ -83,3 +83,23 @@ def test_streaming_ingest_restart_neither_loses_nor_repeats(spark):
                   for r in spark.read.parquet(target).collect())
     assert rows == [(f1, "P1", "101"), (f1, "P1", "101"), (f2, "P2", "102")]
     assert [r["line_no"] for r in spark.read.parquet(bad).collect()] == [3]
+
+
+def test_stream_joins_headers_and_lines_from_any_part(spark, data_root):
+    from offerchef.plans import jobs
+
+    base = tempfile.mkdtemp(dir="/tmp")
+    tables = f"{data_root}/sf0.001"
+    lines = spark.read.parquet(f"{tables}/offer_file_lines.parquet")
+    target = f"{base}/parts/offer_file_lines.parquet"
+    # Data first and in two parts, headers last, each taken by a run of its own.
+    profiles = jobs._data(spark, tables).profiles
+    for part in ("line_no > 1 and line_no % 2 = 0", "line_no > 1 and line_no % 2 = 1", "line_no = 1"):
+        lines.where(part).coalesce(1).write.mode("append").parquet(target)
+        streams.run_to_end(streams.start_offer_ingest(
+            spark, target, profiles, f"{base}/offers", f"{base}/bad", f"{base}/ckpt", column_order=jobs.OFFER_TABLE_COLUMNS))
+    found = spark.read.parquet(f"{base}/offers").drop("batch_id")
+    expected = jobs.offer_file_ingest(spark, tables)
+    assert found.count() == expected.count() > 0
+    assert found.exceptAll(expected).isEmpty()
+    assert jobs.offers_streaming_ingest(spark, tables).exceptAll(expected).isEmpty()
