@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from offerchef.operators.joins import join_small_side
 
+
 def empty_items() -> Column:
     return F.array().cast("array<string>")
 
@@ -64,7 +65,16 @@ def all_baskets(offers: DataFrame, catalog: DataFrame, keep: Column, keys: Seque
     return counted.groupBy(*group).agg(_expand(pairs).alias("items"))
 
 
-def basket_sizes(baskets: DataFrame) -> DataFrame:
-    """Add ``n_items``, the basket length with NULL names counted."""
-    return baskets.withColumn("n_items", F.size("items").cast("int"))
+def all_basket_sizes(offers: DataFrame, catalog: DataFrame, keep: Column, keys: Sequence[str] = ("opco", "process_date")) -> DataFrame:
+    """``n_items`` for every basket of :func:`all_baskets`, without gathering any names.
+
+    An article adds as many items to a basket as it has lines in the catalog.
+    """
+    per_offer = catalog.where(keep).groupBy("opco", "material_number").agg(F.count(F.lit(1)).alias("_lines"))
+    items = F.when(F.col("customer_hash").isNotNull(), F.col("_lines"))
+    return (
+        join_small_side(offers, per_offer, ["opco", "material_number"], "left")
+        .groupBy(*keys, "customer_hash")
+        .agg(F.coalesce(F.sum(items), F.lit(0)).cast("int").alias("n_items"))
+    )
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerchef.config import work_root
-from offerchef.operators.baskets import all_baskets, customer_baskets
+from offerchef.operators.baskets import all_basket_sizes, all_baskets, customer_baskets
 from offerchef.operators.generation import ModelFactory, generate_staged, stamp_generated_at, usable_reply
 from offerchef.operators.lines import article_catalog, keep_condition, offer_lines
 from offerchef.operators.offers import (
@@ -110,6 +110,11 @@ def every_day_baskets(data: MarketData, offers: DataFrame | None = None) -> Data
     return all_baskets(keyed, data.catalog(), keep, keys=("opco", "process_date"))
 
 
+def every_day_basket_sizes(data: MarketData) -> DataFrame:
+    """opco, process_date, customer_hash, n_items for every market and day."""
+    return all_basket_sizes(data.all_offers(), data.catalog(), keep_condition(applies_food_filter(data.profiles)))
+
+
 def market_prompts(data: MarketData, opco: str, day: dt.date, limit: int | None = None) -> DataFrame:
     """customer_hash, items, n_items, items_text, system_message, user_message."""
     return render_prompts(market_baskets(data, opco, day, limit), data.profile(opco))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from offerchef.config import fresh_path, work_root
 from offerchef.models import digest_model
 from offerchef.operators import offers as off
-from offerchef.operators.generation import stamp_generated_at
+from offerchef.operators.generation import ModelFactory, stamp_generated_at
 from offerchef.operators.lines import join_article_names, join_food_departments, join_hierarchy
 from offerchef.operators.prompts import item_lists
 from offerchef.operators.replies import merge_history
@@ -194,12 +194,16 @@ def scan_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- pipelines ---------------------------------------------------------------------------------
 
 
-def recipes_rs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return daily.run_daily(spark, _data(spark, tables_dir), "RS", DAY, digest_model, None, AT)
+def recipes_rs(spark: SparkSession, tables_dir: str, day: dt.date = DAY, limit: int | None = None,
+               at: dt.datetime | None = AT, model_factory: ModelFactory = digest_model) -> DataFrame:
+    """The daily RS job for any day; without a limit every customer gets a recipe."""
+    return daily.run_daily(spark, _data(spark, tables_dir), "RS", day, model_factory, limit, at)
 
 
-def recipes_gr(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return daily.run_daily(spark, _data(spark, tables_dir), "GR", GR_DAY, digest_model, None, AT)
+def recipes_gr(spark: SparkSession, tables_dir: str, day: dt.date = GR_DAY, limit: int | None = None,
+               at: dt.datetime | None = AT, model_factory: ModelFactory = digest_model) -> DataFrame:
+    """The daily GR job for any day; without a limit every customer gets a recipe."""
+    return daily.run_daily(spark, _data(spark, tables_dir), "GR", day, model_factory, limit, at)
 
 
 def recipes_all_markets(spark: SparkSession, tables_dir: str) -> DataFrame:

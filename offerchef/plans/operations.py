@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerchef.plans.daily import MarketData, every_day_baskets
+from offerchef.plans.daily import MarketData, every_day_basket_sizes
 from offerchef.sources.staging import stage
 from offerchef.tables import Tables
 
@@ -20,10 +20,7 @@ def prompt_cost_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     tables = Tables(spark, tables_dir)
     baskets = stage(
-        every_day_baskets(MarketData.from_tables(tables)).select(
-            "opco", "process_date", "customer_hash", F.size("items").alias("size")
-        ),
-        "basket-sizes",
+        every_day_basket_sizes(MarketData.from_tables(tables)).withColumnRenamed("n_items", "size"), "basket-sizes"
     )
     calls = tables.recipe_replies.where("prompt_tokens is not null").distinct().alias("c")
     b = baskets.alias("b")

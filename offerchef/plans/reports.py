@@ -27,7 +27,7 @@ from offerchef.operators.replies import (
     latest_usable,
     newest,
 )
-from offerchef.plans.daily import MarketData, every_day_baskets, market_baskets, market_prompts
+from offerchef.plans.daily import MarketData, every_day_basket_sizes, every_day_baskets, market_baskets, market_prompts
 from offerchef.profiles import applies_food_filter, customer_key, foreign_key_present, profiles_frame
 
 DAY = ["opco", "process_date"]
@@ -262,12 +262,11 @@ def customer_food_share(data: MarketData) -> DataFrame:
 
 
 def basket_size_distribution(data: MarketData) -> DataFrame:
-    b = every_day_baskets(data).withColumn("n_items", F.size("items").cast("int"))
-    return b.groupBy(*DAY, "n_items").agg(F.count(F.lit(1)).alias("n_customers"))
+    return every_day_basket_sizes(data).groupBy(*DAY, "n_items").agg(F.count(F.lit(1)).alias("n_customers"))
 
 
 def basket_summary(data: MarketData) -> DataFrame:
-    b = every_day_baskets(data).withColumn("n", F.size("items"))
+    b = every_day_basket_sizes(data).withColumnRenamed("n_items", "n")
     return b.groupBy(*DAY).agg(
         F.count(F.lit(1)).alias("n_customers"),
         count_where(F.col("n") == 0).alias("n_empty"),
@@ -277,25 +276,17 @@ def basket_summary(data: MarketData) -> DataFrame:
 
 
 def basket_changes(data: MarketData) -> DataFrame:
-    b = every_day_baskets(data)
-    prev = b.select(
-        F.col("opco").alias("_opco"),
-        F.date_add("process_date", 1).alias("_day"),
-        F.col("customer_hash").alias("_customer"),
-        F.col("items").alias("_prev_items"),
-    )
-    cond = (
-        (F.col("opco") == F.col("_opco"))
-        & (F.col("process_date") == F.col("_day"))
-        & F.col("customer_hash").eqNullSafe(F.col("_customer"))
-    )
-    j = b.join(prev, cond, "left")
+    """Each customer's basket against the one of the day before: new, same or changed."""
+    days = Window.partitionBy("opco", "customer_hash").orderBy("process_date")
+    b = every_day_baskets(data).withColumns(
+        {"_day": F.lag("process_date").over(days), "_items": F.lag("items").over(days)}
+    )
     status = (
-        F.when(F.col("_day").isNull(), F.lit("new"))
-        .when(F.to_json("items") == F.to_json("_prev_items"), F.lit("same"))
+        F.when(F.coalesce(F.datediff("process_date", "_day") != 1, F.lit(True)), F.lit("new"))
+        .when(F.col("items").eqNullSafe(F.col("_items")), F.lit("same"))
         .otherwise(F.lit("changed"))
     )
-    return j.select(*DAY, "customer_hash", status.alias("status"))
+    return b.select(*DAY, "customer_hash", status.alias("status"))
 
 
 def oversized_baskets(data: MarketData, threshold: int = 100) -> DataFrame:
@@ -310,7 +301,7 @@ def oversized_baskets(data: MarketData, threshold: int = 100) -> DataFrame:
 
 
 def approx_basket_size_quantiles(data: MarketData, accuracy: int = 10_000) -> DataFrame:
-    b = every_day_baskets(data).withColumn("n", F.size("items").cast("int"))
+    b = every_day_basket_sizes(data).withColumnRenamed("n_items", "n")
     q = F.percentile_approx("n", [0.5, 0.9, 0.99], accuracy)
     return b.groupBy(*DAY).agg(q.alias("q")).select(
         *DAY,
