@@ -10,12 +10,15 @@ One lazy plan runs from the scans to the prompts, whatever the cohort size:
       -> stamp one generation time -> overwrite the market's table -> register -> read back
 
 A failure before the write (no offers, a model call that keeps failing) raises
-before anything is overwritten, so the previous table survives.
+before anything is overwritten, so the previous table survives. Jobs over several markets
+or days publish the ones that worked and name the others in one error at the end.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,11 +37,16 @@ from offerchef.operators.offers import (
 )
 from offerchef.operators.prompts import render_prompts, render_prompts_by_market
 from offerchef.operators.replies import append_reply_log, latest_usable, merge_history, read_reply_log
+from offerchef.models import ModelCallError
 from offerchef.profiles import MarketProfile, applies_food_filter, load_profiles, profile_for, profiles_frame
 from offerchef.sources.catalog import read_table, register_table, require_location, write_partitions, write_snapshot
+from offerchef.sources.dimensions import scan_dimension
+from offerchef.sources.offer_files import MissingOfferFileError, scan_offers
 from offerchef.sources.staging import stage
 from offerchef.tables import Tables
 
+logger = logging.getLogger(__name__)
+
 
 class NoOffersError(RuntimeError):
     """A market has no offers for the requested day."""
@@ -92,10 +100,12 @@ def market_lines(data: MarketData, opco: str, day: dt.date, food_filter: bool |
 
 def market_baskets(data: MarketData, opco: str, day: dt.date, limit: int | None = None) -> DataFrame:
     """customer_hash, items for the cohort (first ``limit`` customers, or all)."""
-    p = data.profile(opco)
-    offers = data.day_offers(opco, day)
-    catalog = data.catalog(opco)
-    keep = keep_condition(p.food_filter)
+    return cohort_baskets(data.day_offers(opco, day), data.catalog(opco), data.profile(opco).food_filter, limit)
+
+
+def cohort_baskets(offers: DataFrame, catalog: DataFrame, food_filter: bool, limit: int | None = None) -> DataFrame:
+    """customer_hash, items from one market's offers of one day and its article catalog."""
+    keep = keep_condition(food_filter)
     if limit is None:
         return all_baskets(offers, catalog, keep, keys=()).select("customer_hash", "items")
     cohort = customer_cohort(distinct_customers(offers), limit)
@@ -125,6 +135,11 @@ def require_offers(data: MarketData, opco: str, day: dt.date) -> None:
         raise NoOffersError(f"no offers for market {opco} on {day}")
 
 
+def log_batches(log_path: str, at: dt.datetime, opco: str | None = None, day: dt.date | None = None) -> Callable[[DataFrame], None]:
+    """Appends each finished batch of replies to the reply log, so that a stopped run can be resumed."""
+    return lambda replies: append_reply_log(reply_log_rows(replies, opco, day, at), log_path)
+
+
 def generate_recipes(data: MarketData, opco: str, day: dt.date, model_factory: ModelFactory,
                      limit: int | None = None, **gen_kwargs) -> DataFrame:
     """customer_hash, recipe: one model call per customer, staged once."""
@@ -152,56 +167,116 @@ def publish(spark: SparkSession, rows: DataFrame, profile: MarketProfile, locati
 
 def run_daily(spark: SparkSession, data: MarketData, opco: str, day: dt.date, model_factory: ModelFactory,
               limit: int | None = None, at: dt.datetime | None = None, output_root: str | None = None,
-              fmt: str = "parquet", **gen_kwargs) -> DataFrame:
-    """The whole daily job for one market; returns the published table."""
+              fmt: str = "parquet", log_path: str | None = None, **gen_kwargs) -> DataFrame:
+    """The whole daily job for one market; returns the published table.
+
+    With ``log_path``, replies are logged there in batches; :func:`run_resume` with the same
+    log finishes a run that stopped, without repeating logged calls.
+    """
     profile = data.profile(opco)
     require_offers(data, opco, day)
     require_free_table(spark, profile, output_root)
     at = at or dt.datetime.now(dt.timezone.utc)
+    if log_path:
+        gen_kwargs["on_batch"] = log_batches(log_path, at, opco, day)
     recipes = generate_recipes(data, opco, day, model_factory, limit, **gen_kwargs)
     return publish(spark, stamp_generated_at(recipes, at), profile, recipe_location(spark, profile, output_root), fmt)
 
 
+def publish_markets(spark: SparkSession, baskets: dict[str, DataFrame], profiles: dict[str, MarketProfile],
+                    model_factory: ModelFactory, at: dt.datetime, output_root: str | None = None, fmt: str = "parquet",
+                    **gen_kwargs) -> tuple[DataFrame, list[str]]:
+    """Recipes for the baskets of several markets, each market's table replaced only from its own rows.
+
+    Returns the published rows (opco, customer_hash, recipe, timestamp) and the markets with
+    a failed model call, whose old tables stay.
+    """
+    published = spark.createDataFrame([], "opco string, customer_hash string, recipe string, timestamp timestamp")
+    if not baskets:
+        return published, []
+    every = None
+    for opco, rows in baskets.items():
+        rows = rows.select(F.lit(opco).alias("opco"), "customer_hash", "items")
+        every = rows if every is None else every.unionByName(rows)
+    prompts = render_prompts_by_market(every, profiles_frame(spark, profiles))
+    replies = generate_staged(
+        prompts.select("opco", "customer_hash", "system_message", "user_message"),
+        model_factory, label="replies-markets", fail=False, **gen_kwargs,
+    )
+    failed = sorted(r["opco"] for r in replies.where(F.col("finish_reason").isNull()).select("opco").distinct().collect())
+    for opco in baskets:
+        if opco not in failed:
+            rows = stamp_generated_at(replies.where(F.col("opco") == opco), at)
+            table = publish(spark, rows, profiles[opco], recipe_location(spark, profiles[opco], output_root), fmt)
+            published = published.unionByName(table.withColumn("opco", F.lit(opco)))
+    return published, failed
+
+
 def run_all_markets(spark: SparkSession, data: MarketData, day: dt.date, model_factory: ModelFactory,
                     limit: int | None = None, at: dt.datetime | None = None, output_root: str | None = None,
                     fmt: str = "parquet", **gen_kwargs) -> DataFrame:
     """The daily job for every market profile in one generation job.
 
-    Each market's table is replaced only from its own rows. Markets without offers
-    for the day are not touched and are reported in one error after the others
-    are published.
+    Markets without offers for the day, or with a failed model call, keep their old table and
+    are reported in one error after the others are published.
     """
     at = at or dt.datetime.now(dt.timezone.utc)
     markets = sorted(data.profiles)
     for m in markets:
         require_free_table(spark, data.profile(m), output_root)
     present = [m for m in markets if not data.day_offers(m, day).isEmpty()]
-    missing = [m for m in markets if m not in present]
-    parts = [market_baskets(data, m, day, limit).withColumn("opco", F.lit(m)) for m in present]
-    published = None
-    if parts:
-        baskets = parts[0]
-        for p in parts[1:]:
-            baskets = baskets.unionByName(p)
-        prompts = render_prompts_by_market(baskets, profiles_frame(spark, data.profiles))
-        staged = generate_staged(
-            prompts.select("opco", "customer_hash", "system_message", "user_message"),
-            model_factory, label="replies-all", **gen_kwargs,
-        )
-        stamped = staged.select(
-            "opco", "customer_hash", "recipe", F.lit(at).cast("timestamp").alias("timestamp")
-        )
-        outs = []
-        for m in present:
-            profile = data.profile(m)
-            rows = stamped.where(F.col("opco") == m).drop("opco")
-            table = publish(spark, rows, profile, recipe_location(spark, profile, output_root), fmt)
-            outs.append(table.select(F.lit(m).alias("opco"), "customer_hash", "recipe", "timestamp"))
-        published = outs[0]
-        for o in outs[1:]:
-            published = published.unionByName(o)
+    baskets = {m: market_baskets(data, m, day, limit) for m in present}
+    published, failed = publish_markets(spark, baskets, data.profiles, model_factory, at, output_root, fmt, **gen_kwargs)
+    raise_problems(day, [m for m in markets if m not in present], failed)
+    return published
+
+
+def raise_problems(day: dt.date, missing: list[str], failed: list[str]) -> None:
+    """One error for the markets that a run over several could not publish."""
+    without = f"no offers on {day} for markets {', '.join(missing)}" if missing else ""
+    if failed:
+        raise ModelCallError("; ".join(filter(None, [f"model calls failed for markets {', '.join(failed)}", without])))
     if missing:
-        raise NoOffersError(f"no offers on {day} for markets {', '.join(missing)}")
+        raise NoOffersError(without)
+
+
+def run_from_root(spark: SparkSession, root: str, profiles: dict[str, MarketProfile], food_departments: DataFrame,
+                  day: dt.date, model_factory: ModelFactory, markets: list[str] | None = None, limit: int | None = None,
+                  at: dt.datetime | None = None, output_root: str | None = None, source_fmt: str = "delta",
+                  fmt: str = "parquet", strict: bool = True, **gen_kwargs) -> DataFrame:
+    """The daily job straight from a storage root: offer files and dimension folders are read by path.
+
+    Runs the given ``markets``, by default every one with a profile. Every line of the day's
+    offer files counts, also malformed ones. Markets without offers, or with a failed model
+    call, keep their old table; at the end they raise one error or, if not ``strict``, are
+    only logged. ``source_fmt`` is the format of the dimension snapshots.
+    """
+    at = at or dt.datetime.now(dt.timezone.utc)
+    markets = sorted(profiles) if markets is None else markets
+    for m in markets:
+        require_free_table(spark, profile_for(profiles, m), output_root)
+    baskets, missing = {}, []
+    for m in markets:
+        try:
+            offers = stage(scan_offers(spark, root, profiles[m], day).withColumn("opco", F.lit(m)), f"offers-{m}")
+        except MissingOfferFileError:
+            missing.append(m)
+            continue
+        if offers.isEmpty():
+            missing.append(m)
+            continue
+        hierarchy, articles = (
+            scan_dimension(spark, root, m, name, source_fmt).withColumn("opco", F.lit(m)) for name in ("article_hierarchy", "articles")
+        )
+        catalog = article_catalog(hierarchy, articles, food_departments.where(F.col("opco") == m))
+        baskets[m] = cohort_baskets(offers, catalog, profiles[m].food_filter, limit)
+    published, failed = publish_markets(spark, baskets, profiles, model_factory, at, output_root, fmt, **gen_kwargs)
+    try:
+        raise_problems(day, missing, failed)
+    except (NoOffersError, ModelCallError) as problem:
+        if strict:
+            raise
+        logger.warning("%s", problem)
     return published
 
 
@@ -220,25 +295,18 @@ def stored_replies(spark: SparkSession, replies: DataFrame | None, log_path: str
     return out
 
 
-def reply_log_rows(generated: DataFrame, opco: str | None, day: dt.date | None, at: dt.datetime,
-                   calls_col: str | None = None) -> DataFrame:
+def reply_log_rows(generated: DataFrame, opco: str | None, day: dt.date | None, at: dt.datetime) -> DataFrame:
     """One log row per model call: earlier attempts failed, the last holds the reply."""
-    calls = F.col(calls_col) if calls_col else F.lit(1)
     rows = generated
     if opco is not None:
         rows = rows.withColumn("opco", F.lit(opco))
     if day is not None:
         rows = rows.withColumn("process_date", F.lit(day))
-    rows = rows.withColumn("attempt", F.explode(F.sequence(F.lit(1), calls.cast("int"))))
-    last = F.col("attempt") == calls
-    ok = last & F.col("recipe").isNotNull()
+    rows = rows.withColumn("attempt", F.explode(F.sequence(F.lit(1), F.col("calls"))))
+    last = F.col("attempt") == F.col("calls")
     return rows.select(
-        "opco", "process_date", "customer_hash", F.col("attempt").cast("int").alias("attempt"),
-        F.lit(at).cast("timestamp").alias("generated_at"),
-        F.when(ok, F.lit("stop")).alias("finish_reason"),
-        F.when(ok, F.col("recipe")).alias("recipe"),
-        F.lit(None).cast("int").alias("prompt_tokens"),
-        F.lit(None).cast("int").alias("completion_tokens"),
+        "opco", "process_date", "customer_hash", "attempt", F.lit(at).cast("timestamp").alias("generated_at"),
+        *[F.when(last, F.col(c)).alias(c) for c in ("finish_reason", "recipe", "prompt_tokens", "completion_tokens")],
     )
 
 
@@ -248,8 +316,8 @@ def run_resume(spark: SparkSession, data: MarketData, opco: str, day: dt.date, m
                **gen_kwargs) -> DataFrame:
     """Restart a stopped run: reuse usable stored replies, call the model for the rest.
 
-    New replies are appended to the reply log at ``log_path`` before publishing, so
-    a second restart reuses them and makes no new calls. Returns
+    New replies are appended to the reply log at ``log_path`` in batches as they finish, so
+    a second restart makes only the calls that aren't logged yet. Returns
     customer_hash, recipe, reused, timestamp (the full cohort); the market's table
     is overwritten with all rows.
     """
@@ -266,8 +334,8 @@ def run_resume(spark: SparkSession, data: MarketData, opco: str, day: dt.date, m
         prompts.join(best, prompts.customer_hash.eqNullSafe(best._key), "left").drop("_key"), "resume-plan"
     )
     todo = joined.where(F.col("recipe").isNull()).select("customer_hash", "system_message", "user_message")
-    fresh = generate_staged(todo, model_factory, label=f"replies-resume-{opco}", calls_col="calls", **gen_kwargs)
-    append_reply_log(reply_log_rows(fresh, opco, day, at, "calls"), log_path)
+    fresh = generate_staged(todo, model_factory, label=f"replies-resume-{opco}",
+                            on_batch=log_batches(log_path, at, opco, day), **gen_kwargs)
     reused = joined.where(F.col("recipe").isNotNull()).select(
         "customer_hash", "recipe", F.lit(True).alias("reused"), F.col("generated_at").alias("timestamp")
     )
@@ -284,8 +352,9 @@ def run_backfill(spark: SparkSession, data: MarketData, first_day: dt.date, last
                  **gen_kwargs) -> DataFrame:
     """Recipes for every market and day in a range, one stored partition per market and day.
 
-    Days already present in the output are skipped, so a restart continues where
-    it stopped; each written (market, day) partition replaces only itself.
+    Each day is written as it finishes and replaces only its own partitions. Markets and days
+    already present in the output are skipped, so a restart continues where it stopped. A
+    failed model call leaves out its market and day; those are named in one error at the end.
     """
     at = at or dt.datetime.now(dt.timezone.utc)
     offers = data.all_offers().where(F.col("process_date").between(F.lit(first_day), F.lit(last_day)))
@@ -295,13 +364,19 @@ def run_backfill(spark: SparkSession, data: MarketData, first_day: dt.date, last
         offers = offers.join(F.broadcast(done), ["opco", "process_date"], "left_anti")
     baskets = every_day_baskets(data, offers)
     prompts = render_prompts_by_market(baskets, profiles_frame(spark, data.profiles))
-    staged = generate_staged(
-        prompts.select("opco", "process_date", "customer_hash", "system_message", "user_message"),
-        model_factory, label="replies-backfill", **gen_kwargs,
-    )
-    rows = staged.select("opco", "process_date", "customer_hash", "recipe",
-                         F.lit(at).cast("timestamp").alias("timestamp"))
-    write_partitions(rows, output_path, ["opco", "process_date"])
+    prompts = stage(prompts.select("opco", "process_date", "customer_hash", "system_message", "user_message"), "backfill-prompts")
+    failed = []
+    for day in sorted(r["process_date"] for r in prompts.select("process_date").distinct().collect()):
+        replies = generate_staged(prompts.where(F.col("process_date") == F.lit(day)), model_factory,
+                                  label="replies-backfill", fail=False, **gen_kwargs)
+        bad = [r["opco"] for r in replies.where(F.col("finish_reason").isNull()).select("opco").distinct().collect()]
+        failed += [f"{opco} {day}" for opco in sorted(bad)]
+        rows = replies.where(~F.col("opco").isin(bad)).select(
+            "opco", "process_date", "customer_hash", "recipe", F.lit(at).cast("timestamp").alias("timestamp")
+        )
+        write_partitions(rows, output_path, ["opco", "process_date"])
+    if failed:
+        raise ModelCallError(f"model calls failed for {', '.join(failed)}")
     return read_backfill(spark, output_path).where(
         F.col("process_date").between(F.lit(first_day), F.lit(last_day))
     )
@@ -356,11 +431,9 @@ def run_retry(spark: SparkSession, data: MarketData, replies: DataFrame, model_f
     prompts = render_prompts_by_market(wanted, profiles_frame(spark, data.profiles))
     generated = generate_staged(
         prompts.select(*keys, "system_message", "user_message"), model_factory, label="replies-retry",
-        calls_col="calls", attempts=max_attempts, fail=False, usable=usable_reply, **gen_kwargs,
+        attempts=max_attempts, fail=False, usable=usable_reply, **gen_kwargs,
     )
-    log = reply_log_rows(generated, None, None, at, "calls")
+    log = reply_log_rows(generated, None, None, at)
     append_reply_log(log, log_path)
     merge_history(spark, log, history_path)
-    return generated.select(*keys, "recipe", F.col("calls").cast("int").alias("calls"))
-
-
+    return generated.select(*keys, "recipe", "calls")

@@ -226,6 +226,14 @@ def day_file_pattern(opco: str, day: dt.date) -> str:
     )
 
 
+class OfferFileError(RuntimeError):
+    """The day's offer files are missing or unusable."""
+
+
+class MissingOfferFileError(OfferFileError):
+    """The day has no offer file."""
+
+
 def scan_landed_offers(lines: DataFrame, profile: MarketProfile, day: dt.date) -> DataFrame:
     """One market's landed files of one day read by header names, every non-empty line a row.
 
@@ -234,10 +242,10 @@ def scan_landed_offers(lines: DataFrame, profile: MarketProfile, day: dt.date) -
     """
     day_lines = latest_lines(lines.where(F.col("source_file").rlike(day_file_pattern(profile.opco, day))))
     if day_lines.isEmpty():
-        raise FileNotFoundError(f"no offer file for {profile.opco} on {day}")
+        raise MissingOfferFileError(f"no offer file for {profile.opco} on {day}")
     bad = headers(day_lines).where(~F.array_contains("header_columns", profile.customer_column)).first()
     if bad:
-        raise ValueError(f"{bad['source_file']}: header has no {profile.customer_column!r} column")
+        raise OfferFileError(f"{bad['source_file']}: header has no {profile.customer_column!r} column")
     parsed = parsed_lines(day_lines)
     return parsed.select(
         field_by_name("promotion_header_id").alias("promotion_header_id"),

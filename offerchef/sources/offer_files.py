@@ -1,27 +1,23 @@
-"""Reading a market's daily offer files (CSV with a header row).
+"""Reading a market's daily offer files (CSV with a header row) by path.
 
 Files live under ``{root}/{opco}/PersonalOffers/{yyyy-MM-dd}/`` and are named
 ``offer_allocations_{opco}_{yyyyMMdd}.csv``, optionally with ``_{chunk}`` before
-the extension. Every value is read as text so leading zeros survive, and columns
-bind by header name: files of one day may order their columns differently, so
-each file is read on its own and the parts are combined by name.
+the extension. One scan reads all chunks as text lines; columns then bind by each file's
+own header, so files of one day may order their columns differently.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerchef.operators.joins import join_small_side
 from offerchef.profiles import MarketProfile
-
-OFFER_FIELDS = ("promotion_header_id", "material_number")
-
-
-class OfferFileError(RuntimeError):
-    """The day's offer files are missing or unusable."""
+from offerchef.sources.landed_lines import MissingOfferFileError, day_file_pattern, scan_landed_offers
+from offerchef.sources.staging import stage
 
 
 def parse_day(day: dt.date | str) -> dt.date:
@@ -38,49 +34,36 @@ def offer_day_folder(root: str, opco: str, day: dt.date | str) -> str:
     return f"{root.rstrip('/')}/{opco}/PersonalOffers/{d.strftime('%Y-%m-%d')}"
 
 
-def offer_file_pattern(opco: str, day: dt.date | str) -> re.Pattern:
-    d = parse_day(day)
-    return re.compile(rf"offer_allocations_{re.escape(opco)}_{d.strftime('%Y%m%d')}(_[0-9]+)?\.csv")
+def offer_file_lines(spark: SparkSession, root: str, opco: str, day: dt.date | str) -> DataFrame:
+    """Every line of the day's offer files: source_file, loaded_at, line_no, line.
 
-
-def list_offer_files(spark: SparkSession, root: str, opco: str, day: dt.date | str) -> list[str]:
-    """The day's offer file paths (a listing of one folder; no file content is read)."""
+    ``loaded_at`` is when the file was last changed. A file's header has ``line_no`` 1 and
+    every other line 2: large files are read in parts, which don't know their line numbers.
+    """
     d = parse_day(day)
     folder = offer_day_folder(root, opco, d)
-    pattern = offer_file_pattern(opco, d)
     try:
-        listing = (
-            spark.read.format("binaryFile")
-            .option("pathGlobFilter", f"offer_allocations_{opco}_{d.strftime('%Y%m%d')}*.csv")
-            .load(folder)
-            .select("path")
-            .collect()
-        )
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return []
-        raise
-    return sorted(r["path"] for r in listing if pattern.fullmatch(r["path"].rsplit("/", 1)[-1]))
-
-
-def read_offer_csv(spark: SparkSession, path: str, customer_column: str) -> DataFrame:
-    """One offer file, all values text, columns selected by header name."""
-    df = spark.read.option("header", True).option("inferSchema", False).option("mode", "PERMISSIVE").csv(path)
-    names = [c.lstrip("﻿").rstrip("\r") for c in df.columns]
-    df = df.toDF(*names)
-    if customer_column not in names:
-        raise OfferFileError(f"{path}: header has no {customer_column!r} column")
-    cols = [F.col(c) if c in names else F.lit(None).cast("string").alias(c) for c in OFFER_FIELDS]
-    return df.select(cols[0], F.col(customer_column).alias("customer_hash"), cols[1])
+        text = spark.read.option("lineSep", "\n").option("pathGlobFilter", "*.csv").text(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise MissingOfferFileError(f"no offer file for {opco} on {d} under {root}") from None
+    # Stored once, so that positions stay the same for the headers and the lines.
+    lines = stage(
+        text.select(
+            F.col("_metadata.file_path").alias("source_file"),
+            F.col("_metadata.file_modification_time").alias("loaded_at"),
+            (F.col("_metadata.file_block_start") == 0).alias("_first_part"),
+            F.monotonically_increasing_id().alias("_position"),
+            F.col("value").alias("line"),
+        ).where(F.col("source_file").rlike(day_file_pattern(opco, d))),
+        f"offer-lines-{opco}",
+    )
+    first = lines.where("_first_part").groupBy("source_file").agg(F.min("_position").alias("_header"))
+    line_no = F.when(F.col("_position") == F.col("_header"), 1).otherwise(2)
+    return join_small_side(lines, first, "source_file").select("source_file", "loaded_at", line_no.alias("line_no"), "line")
 
 
 def scan_offers(spark: SparkSession, root: str, profile: MarketProfile, day: dt.date | str) -> DataFrame:
     """Offers of one market and day: promotion_header_id, customer_hash, material_number."""
-    paths = list_offer_files(spark, root, profile.opco, day)
-    if not paths:
-        raise OfferFileError(f"no offer file for {profile.opco} on {parse_day(day)} under {root}")
-    parts = [read_offer_csv(spark, p, profile.customer_column) for p in paths]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return scan_landed_offers(offer_file_lines(spark, root, profile.opco, day), profile, parse_day(day))

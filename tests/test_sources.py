@@ -7,6 +7,7 @@ import pytest
 
 from offerchef.profiles import MarketProfile
 from offerchef.sources import catalog, offer_files
+from offerchef.sources.landed_lines import OfferFileError
 
 RS = MarketProfile("RS", "loyalty_card_hash", True, "sr-Latn", "s", "{items} {n_extra}", 2, "t_rs")
 
@@ -34,11 +35,11 @@ def test_scan_offers_errors(spark, tmp_path):
     root = str(tmp_path)
     with pytest.raises(ValueError):
         offer_files.scan_offers(spark, root, RS, "14.05.2024")
-    with pytest.raises(offer_files.OfferFileError):
+    with pytest.raises(OfferFileError):
         offer_files.scan_offers(spark, root, RS, dt.date(2024, 5, 14))
     _write(f"{root}/RS/PersonalOffers/2024-05-14/offer_allocations_RS_20240514.csv",
            "promotion_header_id,customer_public_hash,material_number\nP1,C1,1\n")
-    with pytest.raises(offer_files.OfferFileError):
+    with pytest.raises(OfferFileError):
         offer_files.scan_offers(spark, root, RS, dt.date(2024, 5, 14)).collect()
 
 
