@@ -1,8 +1,8 @@
 """Ready-to-run jobs over a folder of input tables, one per report or pipeline.
 
 Every job takes ``(spark, tables_dir)``: ``tables_dir`` holds the input tables as
-``{name}.parquet``. Jobs that need a market and day use the defaults below; the
-functions they call take those as parameters. Jobs that call a model use the
+``{name}.parquet``. Jobs for one market and day take both as further arguments, with the
+defaults below; so it is for cohort size, model and generation time. Jobs that call a model use the
 offline :class:`~offerchef.models.DigestModel` and a fixed generation time, so
 their output is repeatable; swap in a real model factory for production runs.
 Files written by jobs (staged replies, published tables, histories, stream
@@ -66,117 +66,126 @@ def _replies(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- single market and day --------------------------------------------------------------------
 
 
-def distinct_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def distinct_customers(spark: SparkSession, tables_dir: str, opco: str = MARKET, day: dt.date = DAY) -> DataFrame:
     d = _data(spark, tables_dir)
-    return off.distinct_customers(d.day_offers(MARKET, DAY))
+    return off.distinct_customers(d.day_offers(opco, day))
 
 
-def customer_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+def customer_cohort(spark: SparkSession, tables_dir: str,
+                    opco: str = MARKET, day: dt.date = DAY, limit: int = COHORT) -> DataFrame:
     d = _data(spark, tables_dir)
-    return off.customer_cohort(off.distinct_customers(d.day_offers(MARKET, DAY)), COHORT)
+    return off.customer_cohort(off.distinct_customers(d.day_offers(opco, day)), limit)
 
 
-def cohort_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cohort_offers(spark: SparkSession, tables_dir: str, opco: str = MARKET, day: dt.date = DAY, limit: int = COHORT) -> DataFrame:
     d = _data(spark, tables_dir)
-    offers = d.day_offers(MARKET, DAY)
-    cohort = off.customer_cohort(off.distinct_customers(offers), COHORT)
+    offers = d.day_offers(opco, day)
+    cohort = off.customer_cohort(off.distinct_customers(offers), limit)
     return off.filter_customers(offers, cohort).select(*off.OFFER_COLUMNS)
 
 
-def customer_offer_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+def customer_offer_lookup(spark: SparkSession, tables_dir: str, opco: str = MARKET, day: dt.date = DAY) -> DataFrame:
     """Offers of the market's smallest customer key, passed as a bound value."""
     d = _data(spark, tables_dir)
-    offers = d.day_offers(MARKET, DAY)
+    offers = d.day_offers(opco, day)
     first = offers.agg(F.min("customer_hash").alias("c")).first()["c"]
     return off.customer_offer_lookup(offers, first)
 
 
-def offers_with_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+def offers_with_department(spark: SparkSession, tables_dir: str, opco: str = MARKET, day: dt.date = DAY) -> DataFrame:
     d = _data(spark, tables_dir)
-    lines = join_hierarchy(d.day_offers(MARKET, DAY), d.hierarchy.where(F.col("opco") == MARKET))
+    lines = join_hierarchy(d.day_offers(opco, day), d.hierarchy.where(F.col("opco") == opco))
     return lines.select("promotion_header_id", "customer_hash", "material_number", "article_number", "department")
 
 
-def food_offer_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def food_offer_lines(spark: SparkSession, tables_dir: str, opco: str = MARKET, day: dt.date = DAY) -> DataFrame:
     d = _data(spark, tables_dir)
-    lines = join_hierarchy(d.day_offers(MARKET, DAY), d.hierarchy.where(F.col("opco") == MARKET))
-    food = join_food_departments(lines, d.food_departments.where(F.col("opco") == MARKET))
+    lines = join_hierarchy(d.day_offers(opco, day), d.hierarchy.where(F.col("opco") == opco))
+    food = join_food_departments(lines, d.food_departments.where(F.col("opco") == opco))
     return food.select("promotion_header_id", "customer_hash", "material_number", "article_number", "department")
 
 
-def lines_with_article_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+def lines_with_article_names(spark: SparkSession, tables_dir: str, opco: str = MARKET, day: dt.date = DAY) -> DataFrame:
     d = _data(spark, tables_dir)
-    lines = join_hierarchy(d.day_offers(MARKET, DAY), d.hierarchy.where(F.col("opco") == MARKET))
-    named = join_article_names(lines, d.articles.where(F.col("opco") == MARKET))
+    lines = join_hierarchy(d.day_offers(opco, day), d.hierarchy.where(F.col("opco") == opco))
+    named = join_article_names(lines, d.articles.where(F.col("opco") == opco))
     return named.select("promotion_header_id", "customer_hash", "material_number", "department", "article_ft")
 
 
-def offer_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def offer_lines(spark: SparkSession, tables_dir: str, opco: str = MARKET, day: dt.date = DAY) -> DataFrame:
     d = _data(spark, tables_dir)
-    return daily.market_lines(d, MARKET, DAY).select(
+    return daily.market_lines(d, opco, day).select(
         "promotion_header_id", "customer_hash", "material_number", "department", "article_ft"
     )
 
 
-def customer_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
+def customer_baskets(spark: SparkSession, tables_dir: str,
+                     opco: str = MARKET, day: dt.date = DAY, limit: int | None = None) -> DataFrame:
     d = _data(spark, tables_dir)
-    return daily.market_baskets(d, MARKET, DAY, None)
+    return daily.market_baskets(d, opco, day, limit)
 
 
-def render_item_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+def render_item_list(spark: SparkSession, tables_dir: str,
+                     opco: str = MARKET, day: dt.date = DAY, limit: int | None = None) -> DataFrame:
     d = _data(spark, tables_dir)
-    return item_lists(daily.market_baskets(d, MARKET, DAY, None)).select("customer_hash", "n_items", "items_text")
+    return item_lists(daily.market_baskets(d, opco, day, limit)).select("customer_hash", "n_items", "items_text")
 
 
-def render_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def render_prompts(spark: SparkSession, tables_dir: str,
+                   opco: str = MARKET, day: dt.date = DAY, limit: int | None = None) -> DataFrame:
     d = _data(spark, tables_dir)
-    return daily.market_prompts(d, MARKET, DAY, None).select("customer_hash", "system_message", "user_message")
+    return daily.market_prompts(d, opco, day, limit).select("customer_hash", "system_message", "user_message")
 
 
-def generate_recipes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def generate_recipes(spark: SparkSession, tables_dir: str,
+                     opco: str = MARKET, day: dt.date = DAY, limit: int | None = None,
+                     model_factory: ModelFactory = digest_model) -> DataFrame:
     d = _data(spark, tables_dir)
-    return daily.generate_recipes(d, MARKET, DAY, digest_model, None)
+    return daily.generate_recipes(d, opco, day, model_factory, limit)
 
 
-def stamp_generated_at_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stamp_generated_at_job(spark: SparkSession, tables_dir: str,
+                           opco: str = MARKET, day: dt.date = DAY, limit: int | None = None,
+                           model_factory: ModelFactory = digest_model, at: dt.datetime | None = AT) -> DataFrame:
     d = _data(spark, tables_dir)
-    return stamp_generated_at(daily.generate_recipes(d, MARKET, DAY, digest_model, None), AT)
+    return stamp_generated_at(daily.generate_recipes(d, opco, day, model_factory, limit), at)
 
 
-def distinct_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.distinct_prompts(_data(spark, tables_dir), MARKET, DAY)
+def distinct_prompts(spark: SparkSession, tables_dir: str, opco: str = MARKET, day: dt.date = DAY) -> DataFrame:
+    return reports.distinct_prompts(_data(spark, tables_dir), opco, day)
 
 
-def empty_basket_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.empty_basket_customers(_data(spark, tables_dir), MARKET, DAY)
+def empty_basket_customers(spark: SparkSession, tables_dir: str, opco: str = MARKET, day: dt.date = DAY) -> DataFrame:
+    return reports.empty_basket_customers(_data(spark, tables_dir), opco, day)
 
 
-def unmatched_offer_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.unmatched_offer_lines(_data(spark, tables_dir), MARKET, DAY)
+def unmatched_offer_lines(spark: SparkSession, tables_dir: str, opco: str = MARKET, day: dt.date = DAY) -> DataFrame:
+    return reports.unmatched_offer_lines(_data(spark, tables_dir), opco, day)
 
 
-def pair_recipes_to_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pair_recipes_to_customers(spark: SparkSession, tables_dir: str,
+                              opco: str = MARKET, day: dt.date = DAY, limit: int = COHORT) -> DataFrame:
     d = _data(spark, tables_dir)
-    cohort = off.customer_cohort(off.distinct_customers(d.day_offers(MARKET, DAY)), COHORT)
-    return reports.pair_recipes_to_customers(cohort, _replies(spark, tables_dir), MARKET, DAY)
+    cohort = off.customer_cohort(off.distinct_customers(d.day_offers(opco, day)), limit)
+    return reports.pair_recipes_to_customers(cohort, _replies(spark, tables_dir), opco, day)
 
 
-def department_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dimensions.department_table(Tables(spark, tables_dir).food_departments, MARKET)
+def department_table(spark: SparkSession, tables_dir: str, opco: str = MARKET) -> DataFrame:
+    return dimensions.department_table(Tables(spark, tables_dir).food_departments, opco)
 
 
-def scan_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+def scan_dimension(spark: SparkSession, tables_dir: str, opco: str = MARKET) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return dimensions.market_dimension_rows(t.articles, t.hierarchy, MARKET)
+    return dimensions.market_dimension_rows(t.articles, t.hierarchy, opco)
 
 
-def bind_market_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+def bind_market_sources(spark: SparkSession, tables_dir: str, opco: str = MARKET, day: dt.date = DAY) -> DataFrame:
     """Bind the day's offers and both snapshots as views, then count each view in one job."""
     d = _data(spark, tables_dir)
     bind_views(spark, {
-        "offers": d.day_offers(MARKET, DAY),
-        "articles": d.articles.where(F.col("opco") == MARKET),
-        "article_hierarchy": d.hierarchy.where(F.col("opco") == MARKET),
+        "offers": d.day_offers(opco, day),
+        "articles": d.articles.where(F.col("opco") == opco),
+        "article_hierarchy": d.hierarchy.where(F.col("opco") == opco),
     })
     return spark.sql(
         "SELECT 'offers' AS source, count(*) AS n_rows FROM offers "
@@ -185,10 +194,10 @@ def bind_market_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def scan_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def scan_offers(spark: SparkSession, tables_dir: str, opco: str = MARKET, day: dt.date = LANDED_DAY) -> DataFrame:
     t = Tables(spark, tables_dir)
     profiles = _data(spark, tables_dir).profiles
-    return landed_lines.scan_landed_offers(t.offer_file_lines, profiles[MARKET], LANDED_DAY)
+    return landed_lines.scan_landed_offers(t.offer_file_lines, profiles[opco], day)
 
 
 # ---- pipelines ---------------------------------------------------------------------------------
@@ -206,8 +215,9 @@ def recipes_gr(spark: SparkSession, tables_dir: str, day: dt.date = GR_DAY, limi
     return daily.run_daily(spark, _data(spark, tables_dir), "GR", day, model_factory, limit, at)
 
 
-def recipes_all_markets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return daily.run_all_markets(spark, _data(spark, tables_dir), DAY, digest_model, None, AT)
+def recipes_all_markets(spark: SparkSession, tables_dir: str, day: dt.date = DAY, limit: int | None = None,
+                        at: dt.datetime | None = AT, model_factory: ModelFactory = digest_model) -> DataFrame:
+    return daily.run_all_markets(spark, _data(spark, tables_dir), day, model_factory, limit, at)
 
 
 def overwrite_recipe_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -235,16 +245,19 @@ def read_recipe_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, d.profile(MARKET).recipe_table)
 
 
-def recipes_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
+def recipes_resume(spark: SparkSession, tables_dir: str, opco: str = MARKET, day: dt.date = DAY, limit: int | None = None,
+                   at: dt.datetime | None = AT, model_factory: ModelFactory = digest_model, log_path: str | None = None) -> DataFrame:
+    """Reuses the stored replies and, if given, those logged at ``log_path`` by an earlier run."""
     d = _data(spark, tables_dir)
-    log = fresh_path(spark, "reply-log")
-    return daily.run_resume(spark, d, MARKET, DAY, digest_model, _replies(spark, tables_dir), log, None, AT)
+    log = log_path or fresh_path(spark, "reply-log")
+    return daily.run_resume(spark, d, opco, day, model_factory, _replies(spark, tables_dir), log, limit, at)
 
 
-def recipe_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    d = _data(spark, tables_dir)
-    out = fresh_path(spark, "backfill")
-    return daily.run_backfill(spark, d, BACKFILL_FIRST, BACKFILL_LAST, digest_model, out, AT)
+def recipe_backfill(spark: SparkSession, tables_dir: str, first_day: dt.date = BACKFILL_FIRST, last_day: dt.date = BACKFILL_LAST,
+                    at: dt.datetime | None = AT, model_factory: ModelFactory = digest_model, output_path: str | None = None) -> DataFrame:
+    """Written to ``output_path``, by default a new folder; a restart with the same one skips finished days."""
+    out = output_path or fresh_path(spark, "backfill")
+    return daily.run_backfill(spark, _data(spark, tables_dir), first_day, last_day, model_factory, out, at)
 
 
 def retry_failed_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -282,20 +295,22 @@ def offer_file_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed_lines.header_check(t.offer_file_lines, _data(spark, tables_dir).profiles)
 
 
-def recipes_from_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+def recipes_from_landed_files(spark: SparkSession, tables_dir: str, opco: str = MARKET, day: dt.date = LANDED_DAY,
+                              limit: int | None = None, at: dt.datetime | None = AT,
+                              model_factory: ModelFactory = digest_model) -> DataFrame:
     from offerchef.streaming.offers import ingest_batch
 
     t = Tables(spark, tables_dir)
     profiles = _data(spark, tables_dir).profiles
     lines = t.offer_file_lines.where(
-        F.col("source_file").rlike(landed_lines.day_file_pattern(MARKET, LANDED_DAY))
+        F.col("source_file").rlike(landed_lines.day_file_pattern(opco, day))
     )
     rows = ingest_batch(spark, landed_lines.latest_lines(lines), profiles, fresh_path(spark, "offers-ingested"),
                         fresh_path(spark, "quarantine"), column_order=OFFER_TABLE_COLUMNS)
     if rows.isEmpty():
-        raise daily.NoOffersError(f"no valid offer lines landed for {MARKET} on {LANDED_DAY}")
+        raise daily.NoOffersError(f"no valid offer lines landed for {opco} on {day}")
     data = MarketData.from_tables(t, offers=rows)
-    return daily.run_daily(spark, data, MARKET, LANDED_DAY, digest_model, None, AT)
+    return daily.run_daily(spark, data, opco, day, model_factory, limit, at)
 
 
 # ---- streaming ---------------------------------------------------------------------------------
@@ -323,6 +338,17 @@ def streaming_offer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(COUNTS_SCHEMA).parquet(counts)
 
 
+def streaming_file_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed offer files against their announced line counts."""
+    from offerchef.streaming.offers import COMPLETENESS_SCHEMA, run_to_end, start_file_completeness
+
+    manifest = Tables(spark, tables_dir).read("offer_file_manifest")
+    target = fresh_path(spark, "stream-completeness")
+    run_to_end(start_file_completeness(spark, f"{tables_dir}/offer_file_lines.parque[t]", manifest, target,
+                                       fresh_path(spark, "stream-ckpt")))
+    return spark.read.schema(COMPLETENESS_SCHEMA).parquet(target)
+
+
 def streaming_recipe_generation(spark: SparkSession, tables_dir: str) -> DataFrame:
     from offerchef.streaming.offers import read_generation_state, run_to_end, start_recipe_generation
 
@@ -465,6 +491,10 @@ def recipe_item_mentions(spark, tables_dir):
     return reports.recipe_item_mentions(_data(spark, tables_dir), _replies(spark, tables_dir))
 
 
+def recipe_cards(spark, tables_dir):
+    return reports.recipe_cards(_replies(spark, tables_dir))
+
+
 def recipe_text_stats(spark, tables_dir):
     return reports.recipe_text_stats(_replies(spark, tables_dir))
 

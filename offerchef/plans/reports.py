@@ -21,6 +21,7 @@ from offerchef.operators.joins import join_small_side
 from offerchef.operators.lines import food_flag, hierarchy_keys, keep_condition
 from offerchef.operators.prompts import render_prompts_by_market
 from offerchef.operators.replies import (
+    HISTORY_KEYS,
     distinct_calls,
     is_usable,
     join_recipes_to_customers,
@@ -530,3 +531,23 @@ def pair_recipes_to_customers(cohort: DataFrame, replies: DataFrame, opco: str,
     r = replies.where((F.col("opco") == opco) & (F.col("process_date") == F.lit(day)) & F.col("recipe").isNotNull())
     best = newest(r, ["customer_hash"]).select("customer_hash", "recipe", F.col("generated_at").alias("timestamp"))
     return join_recipes_to_customers(cohort.select("customer_hash"), best)
+
+
+def recipe_cards(replies: DataFrame) -> DataFrame:
+    """Each customer-day's newest usable recipe as title, ingredients and steps.
+
+    The title is the first line with text. Of the later lines, bullets (``-``, ``*`` or
+    ``•``) are ingredients and numbered ones (``1.`` or ``1)``) are steps; others, such as
+    headings, are left out.
+    """
+    lines = F.filter(
+        F.transform(F.split("recipe", "\n", -1), lambda line: F.btrim(line, F.lit(" \t\r"))), lambda line: line != ""
+    )
+
+    def marked(marker: str) -> Column:
+        body = F.filter(F.slice("_lines", 2, F.greatest(F.size("_lines"), F.lit(1))), lambda line: line.rlike(marker))
+        return F.transform(body, lambda line: F.btrim(F.regexp_replace(line, marker, ""), F.lit(" \t")))
+
+    return latest_usable(replies, HISTORY_KEYS).withColumn("_lines", lines).select(
+        *HISTORY_KEYS, F.get("_lines", 0).alias("title"), marked("^[-*•] ").alias("ingredients"), marked("^[0-9]+[.)] ").alias("steps")
+    )

@@ -103,3 +103,30 @@ def test_stream_joins_headers_and_lines_from_any_part(spark, data_root):
     assert found.count() == expected.count() > 0
     assert found.exceptAll(expected).isEmpty()
     assert jobs.offers_streaming_ingest(spark, tables).exceptAll(expected).isEmpty()
+
+
+def test_file_completeness_over_batches(spark):
+    base = tempfile.mkdtemp(dir="/tmp")
+    manifest = spark.createDataFrame([("a", 3), ("b", 2), ("never", 4)], "source_file string, n_lines long")
+    hours = [T0 + dt.timedelta(hours=i) for i in range(3)]
+    # Made-up lines: file a is complete only with its late header, b has a line too many, c isn't announced.
+    parts = [[("a", 2, hours[0], "x"), ("b", 1, hours[0], "h"), ("b", 2, hours[0], "x")],
+             [("a", 3, hours[1], ""), ("b", 3, hours[1], "x"), ("c", 1, hours[1], "h")],
+             [("a", 1, hours[2], "h")]]
+    for part in parts:
+        spark.createDataFrame(part, streams.LINES_SCHEMA).coalesce(1).write.mode("append").parquet(f"{base}/lines")
+        streams.run_to_end(streams.start_file_completeness(spark, f"{base}/lines", manifest, f"{base}/out", f"{base}/ckpt"))
+    found = {tuple(r) for r in spark.read.schema(streams.COMPLETENESS_SCHEMA).parquet(f"{base}/out").collect()}
+    assert found == {("a", 3, 3, True, hours[2].replace(tzinfo=None)), ("b", 2, 3, False, None),
+                     ("c", None, 1, False, None), ("never", 4, 0, False, None)}
+
+
+def test_recipe_cards_split_titles_ingredients_and_steps(spark):
+    from offerchef.plans.reports import recipe_cards
+
+    # Made-up replies.
+    text = "\r\n  Πίτα \r\nΥλικά:\n- φέτα\t\n*  ulje\n• ulje\n-no blank\n1. Mix\n 12) Bake 2. times \n3.Serve\n- "
+    rows = [("RS", D, "c1", 1, T0, "stop", text, 1, 1), ("RS", D, "c2", 1, T0, "stop", " \n\t", 1, 1),
+            ("RS", D, "c3", 1, T0, "length", "cut", 1, 1)]
+    found = {r["customer_hash"]: tuple(r)[3:] for r in recipe_cards(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {"c1": ("Πίτα", ["φέτα", "ulje", "ulje"], ["Mix", "Bake 2. times"]), "c2": (None, [], [])}

@@ -1,6 +1,7 @@
 """Offer file scans, snapshot writes and the table catalog."""
 
 import datetime as dt
+import hashlib
 import os
 
 import pytest
@@ -61,3 +62,45 @@ def test_sql_over_views_binds_values(spark):
     out = catalog.sql_over_views(spark, {"offers_v": df}, "SELECT * FROM offers_v WHERE customer_hash = :c",
                                  {"c": "c'1; DROP"})
     assert [r[0] for r in out.collect()] == ["c'1; DROP"]
+
+
+def test_daily_job_from_storage_root(spark, tmp_path):
+    from models_for_tests import factory
+    from offerchef.plans.daily import NoOffersError, run_from_root
+    from offerchef.sources.dimensions import dimension_path
+
+    root, day = str(tmp_path / "root"), dt.date(2024, 5, 14)
+    profiles = {
+        "RS": MarketProfile("RS", "loyalty_card_hash", True, "sr", "cook", "{items} {n_extra}", 2, "root_rs"),
+        "GR": MarketProfile("GR", "customer_public_hash", False, "el", "cook", "{items} {n_extra}", 3, "root_gr"),
+    }
+    # Made-up offer files; the second RS chunk has another column order and a line with too few fields.
+    for market, chunk, text in [
+        ("RS", "000", "promotion_header_id,loyalty_card_hash,material_number\nP1,c1,1\nP1,c1,2\nP2,c2,2\n"),
+        ("RS", "001", "loyalty_card_hash,material_number,promotion_header_id\nc1,1,P3\nc3\n"),
+        ("GR", "000", "promotion_header_id,customer_public_hash,material_number\nP1,g1,2\n"),
+    ]:
+        _write(f"{root}/{market}/PersonalOffers/2024-05-14/offer_allocations_{market}_20240514_{chunk}.csv", text)
+    for market in profiles:
+        spark.createDataFrame([("01", "milk"), ("02", "soap")], "article_number string, article_ft string") \
+            .write.parquet(dimension_path(root, market, "articles"))
+        spark.createDataFrame([("001", "S01"), ("002", "S07")], "article_number string, department string") \
+            .write.parquet(dimension_path(root, market, "article_hierarchy"))
+    food = spark.createDataFrame([("RS", "S01"), ("GR", "S01")], "opco string, department string")
+
+    def run(day, folder, **kwargs):
+        return run_from_root(spark, root, profiles, food, day, factory(str(folder), **kwargs), output_root=str(tmp_path / "out"),
+                             source_fmt="parquet", strict=not kwargs, attempts=1)
+
+    def digest(user):
+        return "stub:" + hashlib.md5(f"cook\n{user}".encode()).hexdigest()
+
+    expected = {("RS", "c1", digest("['milk', 'milk'] 2")), ("RS", "c2", digest("[] 2")), ("RS", "c3", digest("[] 2")),
+                ("GR", "g1", digest("['soap'] 3"))}
+    assert {tuple(r)[:3] for r in run(day, tmp_path).select("opco", "customer_hash", "recipe").collect()} == expected
+    assert {r["customer_hash"] for r in spark.table("root_rs").collect()} == {"c1", "c2", "c3"}
+    # A failed call keeps its market's old table; the other market is published.
+    assert [r["opco"] for r in run(day, tmp_path, fail_on="milk").collect()] == ["GR"]
+    assert spark.table("root_rs").count() == 3
+    with pytest.raises(NoOffersError, match="GR, RS"):
+        run(day + dt.timedelta(days=1), tmp_path)
