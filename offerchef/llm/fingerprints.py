@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: A phrase ends at a blank after one of these. With letters among them, text without
-#: sentences has phrases too. Each cut depends on the text beside it alone, so an edit leaves
-#: all other phrases as they are.
-PHRASE_END = r"(?<=[.!?,|%dgDG] )"
+#: A phrase ends at a blank after one of these marks or letters. What is longer is cut in steps
+#: of 16 characters from its start, so text without such ends has phrases too. An edit leaves
+#: all other phrases, and the steps before it, as they are. An empty paragraph is one phrase.
+PHRASE = r"(?s).{0,15}?[.!?,|%dgDG] |.{1,16}|\A\z"
 #: Window groups for each shuffle partition, so that the groups spread evenly.
 GROUPS = 4
 
@@ -33,7 +33,7 @@ def merkle_tree(text: Column) -> Column:
         F.split(F.coalesce(text, F.lit("")), "\n\n"),
         lambda section: F.transform(
             F.split(section, "\n"),
-            lambda paragraph: F.transform(F.split(paragraph, PHRASE_END), lambda phrase: F.xxhash64(phrase)),
+            lambda paragraph: F.transform(F.regexp_extract_all(paragraph, F.lit(PHRASE), F.lit(0)), lambda phrase: F.xxhash64(phrase)),
         ),
     )
     paragraphs = F.transform(
@@ -48,13 +48,33 @@ def merkle_tree(text: Column) -> Column:
     )[0]
 
 
-def leaf_set(tree: Column) -> Column:
-    """The distinct leaves of a tree."""
-    return F.array_distinct(F.flatten(F.flatten(F.transform(tree["sections"], lambda s: s["paragraphs"]["leaves"]))))
+def numbered_leaves(tree: Column) -> Column:
+    """The leaves of a tree, each hashed with how often it came before, so that repeats stay apart."""
+    leaves = F.sort_array(F.flatten(F.flatten(F.transform(tree["sections"], lambda s: s["paragraphs"]["leaves"]))))
+
+    def number(leaves: Column, starts: Column) -> Column:
+        return F.flatten(
+            F.transform(
+                starts,
+                lambda start, i: F.transform(
+                    F.sequence(start, F.coalesce(F.get(starts, i + 1), F.size(leaves)) - 1),
+                    lambda at: F.xxhash64(F.get(leaves, at), at - start),
+                ),
+            )
+        )
+
+    def first_of_each(leaves: Column) -> Column:
+        return F.filter(F.sequence(F.lit(0), F.size(leaves) - 1), lambda at: ~F.get(leaves, at).eqNullSafe(F.get(leaves, at - 1)))
+
+    held = F.transform(F.array(leaves), lambda x: F.struct(x.alias("leaves"), first_of_each(x).alias("starts")))
+    return F.transform(held, lambda x: number(x["leaves"], x["starts"]))[0]
 
 
 def likeness(root: Column, leaves: Column, other_root: Column, other_leaves: Column) -> Column:
-    """1 for equal roots, else twice the shared leaves over the leaves of both (0 to 1)."""
+    """1 for equal roots, else twice the shared leaves over the leaves of both (0 to 1).
+
+    Takes numbered leaves: one that repeats is shared as often as both texts have it.
+    """
     shared = F.size(F.array_intersect(leaves, other_leaves))
     return F.when(root == other_root, 1.0).otherwise(2.0 * shared / (F.size(leaves) + F.size(other_leaves)))
 
@@ -122,24 +142,28 @@ def compare_with_edits(documents: DataFrame, key: str = "doc_id", text_col: str
     floor(``n_chars`` / 4) code points give way to the first as many (or all) of the next
     document in ascending order of ``key``. Null texts count as empty; empty texts are alike.
     """
-    tree = merkle_tree(F.col("text"))
-    texts = (
-        documents.select(F.col(key).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-        .withColumn("tree", tree)
-        .select("id", "text", F.col("tree.root").alias("root"), leaf_set(F.col("tree")).alias("leaves"))
-    )
-    paired = with_next_row(texts, "id", F.struct("text", "root", "leaves"), "next")
+    texts = documents.select(F.col(key).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    # Only texts are shuffled: their leaves would take more room than it takes time to make them again.
+    paired = with_next_row(texts, "id", F.col("text"), "next")
     n_chars = F.length("text")
     quarter = F.floor(n_chars / 4).cast("int")
-    edited = paired.withColumn(
-        "edited", F.concat(F.substring("text", F.lit(1), n_chars - quarter), F.coalesce(F.substring("next.text", F.lit(1), quarter), F.lit("")))
-    ).withColumn("edited_tree", merkle_tree(F.col("edited")))
-    return edited.select(
+    edited = F.concat(F.substring("text", F.lit(1), n_chars - quarter), F.coalesce(F.substring("next", F.lit(1), quarter), F.lit("")))
+    trees = paired.withColumn("edited", edited).withColumns({f"{c}_tree": merkle_tree(F.col(c)) for c in ("text", "edited", "next")})
+    compared = trees.select(
+        "id", "text", "edited", "next",
+        *[F.col(f"{c}_tree.root").alias(f"{c}_root") for c in ("text", "edited", "next")],
+        *[numbered_leaves(F.col(f"{c}_tree")).alias(f"{c}_leaves") for c in ("text", "edited", "next")],
+    )
+
+    def near(other: str) -> Column:
+        return likeness(F.col("text_root"), F.col("text_leaves"), F.col(f"{other}_root"), F.col(f"{other}_leaves"))
+
+    return compared.select(
         F.col("id").alias(key),
         n_chars.cast("long").alias("n_chars"),
         F.sha2("edited", 256).alias("edited_sha256"),
-        F.col("root").alias("fingerprint"),
-        F.col("edited_tree.root").alias("edited_fingerprint"),
-        likeness(F.col("root"), F.col("leaves"), F.col("edited_tree.root"), leaf_set(F.col("edited_tree"))).alias("near_edited"),
-        F.coalesce(likeness(F.col("root"), F.col("leaves"), F.col("next.root"), F.col("next.leaves")), F.lit(0.0)).alias("near_next"),
+        F.col("text_root").alias("fingerprint"),
+        F.col("edited_root").alias("edited_fingerprint"),
+        near("edited").alias("near_edited"),
+        F.when(F.col("next").isNull(), 0.0).otherwise(near("next")).alias("near_next"),
     )
