@@ -26,10 +26,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
-    groups = group_near_copies(docs)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """One row of each group of near copies: the one with the smallest id, the first of equal ones.
+
+    Rows are told apart by a number of their own, since ids can be null or repeat. A row with
+    a null id is kept only if its whole group has none.
+    """
+    numbered = stage(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = group_near_copies(numbered.select(order.alias("_order"), "text"), "_order")
+    kept = groups.where("_order._row = component_id._row").select("_order._row")
+    return numbered.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

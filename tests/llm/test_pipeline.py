@@ -40,6 +40,14 @@ def test_each_stage_takes_effect(spark, tables):
     assert {r["doc_id"] for r in packed.collect()} == {r["doc_id"] for r in mixed.collect()}
 
 
+def test_one_row_of_copies_stays_with_null_and_repeated_ids(spark, tables):
+    one, two, three, four = (" ".join(np.random.default_rng(i).choice(WORDS, 80)) for i in range(4))
+    rows = [(None, one), (None, two), (None, two), (5, three), (5, three), (5, four), (None, four)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_copies(spark, docs, tables).collect()
+    assert sorted((r["text"], r["doc_id"] or 0) for r in kept) == sorted([(one, 0), (two, 0), (three, 5), (four, 5)])
+
+
 def test_stages_of_an_empty_table(spark, tables):
     docs = spark.read.parquet(f"{tables}/documents.parquet").limit(0)
     for _, function in corpus_pipeline.STAGES:
