@@ -20,6 +20,7 @@ from offerchef.llm.packing import pack_documents
 from offerchef.llm.page_text import extract_main_text
 from offerchef.llm.quality import QualityModel, labelled_sample, train_quality_model
 from offerchef.llm.sharding import shard_rows
+from offerchef.llm.shingle_copies import group_by_shingles
 from offerchef.llm.url_filter import filter_urls
 from offerchef.tables import Tables
 
@@ -96,6 +97,11 @@ def group_document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return group_near_copies(Tables(spark, tables_dir).read("documents"))
 
 
+def group_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their five-word shingles."""
+    return group_by_shingles(Tables(spark, tables_dir).read("documents"))
+
+
 def pack_all_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where the tokens of every document stand in training sequences."""
     documents = Tables(spark, tables_dir).read("documents")
