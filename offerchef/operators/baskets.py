@@ -48,21 +48,29 @@ def customer_baskets(cohort: DataFrame, lines: DataFrame) -> DataFrame:
     return out.select("customer_hash", F.coalesce(F.col("items"), empty_items()).alias("items"))
 
 
-def all_baskets(offers: DataFrame, catalog: DataFrame, keep: Column, keys: Sequence[str] = ("opco", "process_date")) -> DataFrame:
-    """Baskets of every customer of every group in ``keys``, in one pass over the offers.
+def count_names(offers: DataFrame, catalog: DataFrame, keep: Column, keys: Sequence[str]) -> DataFrame:
+    """How often each name counts for every customer of every group in ``keys``: name, use, n.
 
-    Offers are left-joined to the catalog, so customers whose offers never match
-    still appear; ``keep`` selects the catalog rows that count as basket lines.
+    Offers are left-joined to the catalog, so customers whose offers never match still have a
+    row, without ``use``; ``keep`` selects the catalog rows that count as basket lines.
     """
     matched = catalog.withColumn("_hit", F.lit(True))
     joined = join_small_side(offers, matched, ["opco", "material_number"], "left")
     use = F.coalesce(F.col("_hit") & keep, F.lit(False)) & F.col("customer_hash").isNotNull()
-    group = [*keys, "customer_hash"]
-    counted = joined.groupBy(*group, F.when(use, F.col("article_ft")).alias("name"), use.alias("use")).agg(
+    return joined.groupBy(*keys, "customer_hash", F.when(use, F.col("article_ft")).alias("name"), use.alias("use")).agg(
         F.count(F.lit(1)).alias("n")
     )
+
+
+def baskets_from_counts(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Baskets from the rows of :func:`count_names`, ``[]`` for customers without any name in use."""
     pairs = F.collect_list(F.when(F.col("use"), F.struct("name", "n")))
-    return counted.groupBy(*group).agg(_expand(pairs).alias("items"))
+    return counted.groupBy(*keys, "customer_hash").agg(_expand(pairs).alias("items"))
+
+
+def all_baskets(offers: DataFrame, catalog: DataFrame, keep: Column, keys: Sequence[str] = ("opco", "process_date")) -> DataFrame:
+    """Baskets of every customer of every group in ``keys``, in one pass over the offers."""
+    return baskets_from_counts(count_names(offers, catalog, keep, keys), keys)
 
 
 def all_basket_sizes(offers: DataFrame, catalog: DataFrame, keep: Column, keys: Sequence[str] = ("opco", "process_date")) -> DataFrame:

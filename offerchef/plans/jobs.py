@@ -349,6 +349,27 @@ def streaming_file_completeness(spark: SparkSession, tables_dir: str) -> DataFra
     return spark.read.schema(COMPLETENESS_SCHEMA).parquet(target)
 
 
+def basket_table_upkeep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored baskets after all deliveries have been applied to them."""
+    from offerchef.streaming.basket_upkeep import read_baskets, start_basket_upkeep
+    from offerchef.streaming.offers import run_to_end
+
+    target = fresh_path(spark, "basket-table")
+    offers = Tables(spark, tables_dir).offers.schema
+    run_to_end(start_basket_upkeep(spark, f"{tables_dir}/offer_allocations.parque[t]", offers, _data(spark, tables_dir), target))
+    return read_baskets(spark, target)
+
+
+def incomplete_file_alerts(spark: SparkSession, tables_dir: str, hours: int = 6) -> DataFrame:
+    """Announced files that were still incomplete ``hours`` after their first line."""
+    from offerchef.streaming.file_alerts import read_alerts, start_file_alerts
+    from offerchef.streaming.offers import run_to_end
+
+    manifest, target = Tables(spark, tables_dir).read("offer_file_manifest"), fresh_path(spark, "file-alerts")
+    run_to_end(start_file_alerts(spark, f"{tables_dir}/offer_file_lines.parque[t]", manifest, target, hours))
+    return read_alerts(spark, target)
+
+
 def streaming_recipe_generation(spark: SparkSession, tables_dir: str) -> DataFrame:
     from offerchef.streaming.offers import read_generation_state, run_to_end, start_recipe_generation
 
