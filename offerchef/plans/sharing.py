@@ -1,4 +1,4 @@
-"""Reports that find what customers have in common: recipes that fit a search, and articles offered together."""
+"""Reports on what customers have in common: recipes that serve many or fit a search, articles offered together."""
 
 from __future__ import annotations
 
@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from offerchef.config import fresh_path
 from offerchef.operators import recipe_index
 from offerchef.operators.customer_summaries import customers_in_ranges, read_summaries, renew_summaries
+from offerchef.operators.joins import join_small_side
 from offerchef.operators.replies import latest_usable
-from offerchef.plans.daily import MarketData
+from offerchef.operators.shared_recipes import fewest_shared_recipes as choose_for_baskets
+from offerchef.plans.daily import MarketData, every_day_baskets
 from offerchef.profiles import load_profiles
 from offerchef.sources.staging import stage
 from offerchef.tables import Tables
@@ -29,6 +31,15 @@ def recipe_search(spark: SparkSession, tables_dir: str, searches: Mapping[str, s
     return recipe_index.search(spark, path, searches, k)
 
 
+def fewest_shared_recipes(spark: SparkSession, tables_dir: str, least: int = 2) -> DataFrame:
+    """Few stored recipes that serve the customers of each market's latest day, the most useful first."""
+    tables = Tables(spark, tables_dir)
+    data = MarketData.from_tables(tables)
+    latest = tables.offers.groupBy("opco").agg(F.max("process_date").alias("process_date"))
+    baskets = every_day_baskets(data, join_small_side(data.all_offers(), latest, ["opco", "process_date"], "left_semi"))
+    return choose_for_baskets(baskets, latest_usable(tables.recipe_replies), least)
+
+
 def customers_in_date_range(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Estimated customers of every range of days, from summaries kept at ``path``, by default a new folder."""
     tables, path = Tables(spark, tables_dir), path or fresh_path(spark, "customer-summaries")
