@@ -39,14 +39,3 @@ def render_prompts_by_market(baskets: DataFrame, profiles_df: DataFrame) -> Data
     return texts.withColumn("system_message", F.col("system_text")).withColumn(
         "user_message", fill_template("user_template", "items_text", "n_extra")
     ).drop("system_text", "user_template", "n_extra")
-
-
-def chat_messages(prompts: DataFrame) -> DataFrame:
-    """Add ``messages``: ``array<struct<role, content>>`` with the system and user message."""
-    return prompts.withColumn(
-        "messages",
-        F.array(
-            F.struct(F.lit("system").alias("role"), F.col("system_message").alias("content")),
-            F.struct(F.lit("user").alias("role"), F.col("user_message").alias("content")),
-        ),
-    )

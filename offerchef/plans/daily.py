@@ -18,16 +18,16 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerchef.config import work_root
+from offerchef.config import fresh_path, work_root
 from offerchef.models import ModelCallError
 from offerchef.operators.baskets import all_basket_sizes, all_baskets, customer_baskets
-from offerchef.operators.generation import ModelFactory, generate_staged, stamp_generated_at, usable_reply
+from offerchef.operators.generation import CALLS_PER_BATCH, ModelFactory, generate_staged, stamp_generated_at, usable_reply
 from offerchef.operators.lines import article_catalog, keep_condition, offer_lines
 from offerchef.operators.offers import (
     customer_cohort,
@@ -41,6 +41,7 @@ from offerchef.operators.replies import append_reply_log, latest_usable, merge_h
 from offerchef.profiles import MarketProfile, applies_food_filter, load_profiles, profile_for, profiles_frame
 from offerchef.sources.catalog import read_table, register_table, require_location, write_partitions, write_snapshot
 from offerchef.sources.dimensions import scan_dimension
+from offerchef.sources.landed_lines import OfferFileError
 from offerchef.sources.offer_files import MissingOfferFileError, scan_offers
 from offerchef.sources.staging import stage
 from offerchef.tables import Tables
@@ -231,13 +232,16 @@ def run_all_markets(spark: SparkSession, data: MarketData, day: dt.date, model_f
     return published
 
 
-def raise_problems(day: dt.date, missing: list[str], failed: list[str]) -> None:
+def raise_problems(day: dt.date, missing: list[str], failed: list[str], unreadable: Mapping[str, str] | None = None) -> None:
     """One error for the markets that a run over several could not publish."""
-    without = f"no offers on {day} for markets {', '.join(missing)}" if missing else ""
-    if failed:
-        raise ModelCallError("; ".join(filter(None, [f"model calls failed for markets {', '.join(failed)}", without])))
-    if missing:
-        raise NoOffersError(without)
+    problems = [
+        (ModelCallError, f"model calls failed for markets {', '.join(failed)}" if failed else ""),
+        (OfferFileError, "; ".join(f"offer files of {opco} can't be read: {why}" for opco, why in (unreadable or {}).items())),
+        (NoOffersError, f"no offers on {day} for markets {', '.join(missing)}" if missing else ""),
+    ]
+    found = [(kind, text) for kind, text in problems if text]
+    if found:
+        raise found[0][0]("; ".join(text for _, text in found))
 
 
 def run_from_root(spark: SparkSession, root: str, profiles: dict[str, MarketProfile], food_departments: DataFrame,
@@ -247,21 +251,24 @@ def run_from_root(spark: SparkSession, root: str, profiles: dict[str, MarketProf
     """The daily job straight from a storage root: offer files and dimension folders are read by path.
 
     Runs the given ``markets``, by default every one with a profile. Every line of the day's
-    offer files counts, also malformed ones. Markets without offers, or with a failed model
-    call, keep their old table; at the end they raise one error or, if not ``strict``, are
+    offer files counts, also malformed ones. Markets without offers, with files that can't be read,
+    or with a failed model call, keep their old table; at the end they raise one error or, if not ``strict``, are
     only logged. ``source_fmt`` is the format of the dimension snapshots.
     """
     at = at or dt.datetime.now(dt.timezone.utc)
     markets = sorted(profiles) if markets is None else markets
     for m in markets:
         require_free_table(spark, profile_for(profiles, m), output_root)
-    baskets, missing = {}, []
+    baskets, missing, unreadable = {}, [], {}
     for m in markets:
         try:
             offers = stage(scan_offers(spark, root, profiles[m], day).withColumn("opco", F.lit(m)), f"offers-{m}")
         except MissingOfferFileError:
             missing.append(m)
             continue
+        except OfferFileError as error:
+            unreadable[m] = str(error)
+            continue
         if offers.isEmpty():
             missing.append(m)
             continue
@@ -272,8 +279,8 @@ def run_from_root(spark: SparkSession, root: str, profiles: dict[str, MarketProf
         baskets[m] = cohort_baskets(offers, catalog, profiles[m].food_filter, limit)
     published, failed = publish_markets(spark, baskets, profiles, model_factory, at, output_root, fmt, **gen_kwargs)
     try:
-        raise_problems(day, missing, failed)
-    except (NoOffersError, ModelCallError) as problem:
+        raise_problems(day, missing, failed, unreadable)
+    except (NoOffersError, ModelCallError, OfferFileError) as problem:
         if strict:
             raise
         logger.warning("%s", problem)
@@ -349,10 +356,11 @@ def run_resume(spark: SparkSession, data: MarketData, opco: str, day: dt.date, m
 
 def run_backfill(spark: SparkSession, data: MarketData, first_day: dt.date, last_day: dt.date,
                  model_factory: ModelFactory, output_path: str, at: dt.datetime | None = None,
-                 **gen_kwargs) -> DataFrame:
+                 calls_per_batch: int = CALLS_PER_BATCH, **gen_kwargs) -> DataFrame:
     """Recipes for every market and day in a range, one stored partition per market and day.
 
-    Each day is written as it finishes and replaces only its own partitions. Markets and days
+    The model is called for several days at a time, up to about ``calls_per_batch`` calls, and each
+    such batch is written as it finishes and replaces only its own partitions. Markets and days
     already present in the output are skipped, so a restart continues where it stopped. A
     failed model call leaves out its market and day; those are named in one error at the end.
     """
@@ -364,17 +372,25 @@ def run_backfill(spark: SparkSession, data: MarketData, first_day: dt.date, last
         offers = offers.join(F.broadcast(done), ["opco", "process_date"], "left_anti")
     baskets = every_day_baskets(data, offers)
     prompts = render_prompts_by_market(baskets, profiles_frame(spark, data.profiles))
-    prompts = stage(prompts.select("opco", "process_date", "customer_hash", "system_message", "user_message"), "backfill-prompts")
-    failed = []
-    for day in sorted(r["process_date"] for r in prompts.select("process_date").distinct().collect()):
-        replies = generate_staged(prompts.where(F.col("process_date") == F.lit(day)), model_factory,
-                                  label="replies-backfill", fail=False, **gen_kwargs)
-        bad = [r["opco"] for r in replies.where(F.col("finish_reason").isNull()).select("opco").distinct().collect()]
-        failed += [f"{opco} {day}" for opco in sorted(bad)]
-        rows = replies.where(~F.col("opco").isin(bad)).select(
+    prompts = prompts.select("opco", "process_date", "customer_hash", "system_message", "user_message")
+    folder = fresh_path(spark, "backfill-prompts")
+    prompts.write.partitionBy("process_date").parquet(folder)
+    prompts = spark.read.schema(prompts.schema).parquet(folder)
+    failed, days, waiting = [], [], 0
+    sizes = sorted(tuple(r) for r in prompts.groupBy("process_date").count().collect())
+    for day, calls in sizes:
+        days, waiting = [*days, day], waiting + calls
+        if waiting < calls_per_batch and day != sizes[-1][0]:
+            continue
+        replies = generate_staged(prompts.where(F.col("process_date").isin(days)), model_factory, label="replies-backfill",
+                                  fail=False, calls_per_batch=calls_per_batch, **gen_kwargs)
+        bad = replies.where(F.col("finish_reason").isNull()).select("opco", "process_date").distinct()
+        failed += [f"{r['opco']} {r['process_date']}" for r in bad.sort("process_date", "opco").collect()]
+        rows = replies.join(F.broadcast(bad), ["opco", "process_date"], "left_anti").select(
             "opco", "process_date", "customer_hash", "recipe", F.lit(at).cast("timestamp").alias("timestamp")
         )
         write_partitions(rows, output_path, ["opco", "process_date"])
+        days, waiting = [], 0
     if failed:
         raise ModelCallError(f"model calls failed for {', '.join(failed)}")
     return read_backfill(spark, output_path).where(
@@ -407,18 +423,18 @@ def run_retry(spark: SparkSession, data: MarketData, replies: DataFrame, model_f
 
     Prompts are rebuilt from the day's baskets; each key gets at most
     ``max_attempts`` calls, stopping at the first usable reply. Every call is
-    logged with its attempt number and usable replies are merged into the history.
-    Returns opco, process_date, customer_hash, recipe, calls.
+    logged with its attempt number, in batches as they finish, so after a stop a run with the same
+    log makes only the missing calls. Usable replies are merged into the history.
+    Returns opco, process_date, customer_hash, recipe, calls for all of them, earlier runs included.
     """
     at = at or dt.datetime.now(dt.timezone.utc)
     keys = ["opco", "process_date", "customer_hash"]
     usable_keys = latest_usable(replies, keys).select(*keys)
     failed = replies.select(*keys).distinct()
-    failed = failed.join(
-        usable_keys,
-        [failed[k].eqNullSafe(usable_keys[k]) for k in keys],
-        "left_anti",
-    )
+    failed = stage(failed.join(usable_keys, [failed[k].eqNullSafe(usable_keys[k]) for k in keys], "left_anti"), "failed-calls")
+    wanted_keys = failed
+    done = latest_usable(read_reply_log(spark, log_path), keys).select(*keys)
+    failed = stage(failed.join(done, [failed[k].eqNullSafe(done[k]) for k in keys], "left_anti"), "missing-calls")
     days = failed.select("opco", "process_date").distinct()
     offers = data.all_offers().join(F.broadcast(days), ["opco", "process_date"], "left_semi")
     baskets = every_day_baskets(data, offers).withColumnRenamed("customer_hash", "_c")
@@ -429,11 +445,12 @@ def run_retry(spark: SparkSession, data: MarketData, replies: DataFrame, model_f
         "left",
     ).select(failed.opco, failed.process_date, failed.customer_hash, F.coalesce("items", F.array().cast("array<string>")).alias("items"))
     prompts = render_prompts_by_market(wanted, profiles_frame(spark, data.profiles))
-    generated = generate_staged(
+    generate_staged(
         prompts.select(*keys, "system_message", "user_message"), model_factory, label="replies-retry",
-        attempts=max_attempts, fail=False, usable=usable_reply, **gen_kwargs,
+        attempts=max_attempts, fail=False, usable=usable_reply, on_batch=log_batches(log_path, at), **gen_kwargs,
     )
-    log = reply_log_rows(generated, None, None, at)
-    append_reply_log(log, log_path)
+    log = read_reply_log(spark, log_path)
+    log = log.join(wanted_keys, [log[k].eqNullSafe(wanted_keys[k]) for k in keys], "left_semi")
     merge_history(spark, log, history_path)
-    return generated.select(*keys, "recipe", "calls")
+    last = F.max(F.struct("generated_at", "attempt", "recipe"))
+    return log.groupBy(*keys).agg(last.alias("last"), F.count(F.lit(1)).cast("int").alias("calls")).select(*keys, "last.recipe", "calls")

@@ -114,9 +114,7 @@ def lines_with_article_names(spark: SparkSession, tables_dir: str, opco: str = M
 
 def offer_lines(spark: SparkSession, tables_dir: str, opco: str = MARKET, day: dt.date = DAY) -> DataFrame:
     d = _data(spark, tables_dir)
-    return daily.market_lines(d, opco, day).select(
-        "promotion_header_id", "customer_hash", "material_number", "department", "article_ft"
-    )
+    return off.project_offer_lines(daily.market_lines(d, opco, day), "customer_hash")
 
 
 def customer_baskets(spark: SparkSession, tables_dir: str,

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 RECIPE_TABLE_DDL = "`customer_hash` STRING, `recipe` STRING, `timestamp` TIMESTAMP"
 
@@ -97,12 +96,3 @@ def sql_over_views(spark: SparkSession, tables: Mapping[str, DataFrame], sql: st
     """Bind the tables as views and run SQL with named parameters bound, never pasted."""
     bind_views(spark, tables)
     return spark.sql(sql, args=dict(args or {}))
-
-
-def view_sizes(spark: SparkSession, names: list[str]) -> DataFrame:
-    """Row counts of named views, as (source, n_rows), in one job."""
-    parts = [spark.table(n).select(F.lit(n).alias("source")) for n in names]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return union.groupBy("source").agg(F.count(F.lit(1)).alias("n_rows"))

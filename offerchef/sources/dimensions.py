@@ -41,8 +41,3 @@ def market_dimension_rows(articles: DataFrame, hierarchy: DataFrame, opco: str)
 def department_table(food_departments: DataFrame, opco: str) -> DataFrame:
     """The market's food departments as a one-column table named ``value``."""
     return food_departments.where(F.col("opco") == F.lit(opco)).select(F.col("department").alias("value"))
-
-
-def department_table_from_codes(spark: SparkSession, codes: list[str]) -> DataFrame:
-    """A food-department list given as code strings, as a one-column table ``value``."""
-    return spark.createDataFrame([(c,) for c in codes], "value string")

@@ -156,7 +156,7 @@ def unloaded_lines(lines: DataFrame, profiles: dict[str, MarketProfile]) -> Data
     reason = F.coalesce("reason", F.when(~has_required_columns(profiles), "missing_column"))
     return (
         parsed_lines(lines).withColumn("reason", reason).where(F.col("reason").isNotNull())
-        .select("source_file", "line_no", "reason", "line")
+        .select("source_file", "loaded_at", "line_no", "reason", "line")
     )
 
 
