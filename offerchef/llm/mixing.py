@@ -95,6 +95,11 @@ def plan_mix(sized: DataFrame, key: str = "doc_id", seed: int = 0, max_copies: i
     )
 
 
+def _mark(key: str, text_col: str) -> Column:
+    """What the random rank of a document depends on: rows with equal or null keys differ by their text."""
+    return F.xxhash64(key, text_col).alias("mark")
+
+
 def apply_mix(df: DataFrame, plan: DataFrame, key: str = "doc_id", seed: int = 0) -> DataFrame:
     """Add ``copies`` (how often the mix takes the row) and the plan's ``source_size`` and ``target``.
 
@@ -114,15 +119,17 @@ def mix_sizes(documents: DataFrame, key: str = "doc_id", text_col: str = "text",
     """How many words the mix takes from every document.
 
     Returns ``key``, ``size``, ``source_size``, ``target`` and ``taken`` (words, repeats
-    counted). Null and empty texts have size 0; null is a source of its own.
+    counted). Null and empty texts have size 0; null is a source of its own. Rows with the same
+    key and text are taken together.
     """
-    sized = stage(documents.select(key, "source", count_words(F.col(text_col)).alias("size")), "mix-sizes")
-    mixed = apply_mix(sized, stage(plan_mix(sized, key, seed), "mix-plan"), key, seed)
+    sized = stage(documents.select(key, "source", count_words(F.col(text_col)).alias("size"), _mark(key, text_col)), "mix-sizes")
+    mixed = apply_mix(sized, stage(plan_mix(sized, "mark", seed), "mix-plan"), "mark", seed)
     return mixed.select(key, "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
 def mix_documents(documents: DataFrame, key: str = "doc_id", text_col: str = "text", seed: int = 0) -> DataFrame:
-    """The mix itself: every document as many times as the mix takes it, with the same columns."""
-    sized = stage(documents.select(key, "source", count_words(F.col(text_col)).alias("size")), "mix-sizes")
-    mixed = apply_mix(documents, stage(plan_mix(sized, key, seed), "mix-plan"), key, seed)
-    return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))).select(*documents.columns)
+    """The mix itself: every document as many times as the mix takes it, with the same columns, whatever their names."""
+    sized = stage(documents.select("source", count_words(F.col(text_col)).alias("size"), _mark(key, text_col)), "mix-sizes")
+    rows = documents.select(F.struct("*").alias("document"), "source", _mark(key, text_col))
+    mixed = apply_mix(rows, stage(plan_mix(sized, "mark", seed), "mix-plan"), "mark", seed)
+    return mixed.select("document", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))).select("document.*")

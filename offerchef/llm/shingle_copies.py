@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from offerchef.llm.near_copies import LOWER, connected
+from offerchef.llm.near_copies import LOWER
+from offerchef.operators.components import connected
 from offerchef.sources.staging import stage
 
 BINS, BAND = 192, 6

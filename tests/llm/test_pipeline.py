@@ -2,8 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from offerchef.llm.page_text import extract_main_text
 
 WORDS = "river stone morning garden letter window summer paper silver bread cloud forest bridge candle".split()
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -48,6 +50,18 @@ def test_one_row_of_copies_stays_with_null_and_repeated_ids(spark, tables):
     assert sorted((r["text"], r["doc_id"] or 0) for r in kept) == sorted([(one, 0), (two, 0), (three, 5), (four, 5)])
 
 
+def test_further_columns_pass_every_stage(spark, tables):
+    names = ["target", "site", "row", "_row", "_host", "copies", "document", "mark", "size", "label"]
+    docs = spark.read.parquet(f"{tables}/documents.parquet").select("*", *[F.lit(name).alias(name) for name in names])
+    for _, function in corpus_pipeline.STAGES[:-1]:
+        docs = function(spark, docs, tables)
+        assert docs.columns[5:] == names
+        assert [tuple(r) for r in docs.select(*names).distinct().collect()] == [tuple(names)]
+    assert corpus_pipeline.pack(spark, docs, tables).count() > 0
+    pages = docs.select(*names, F.lit("https://a.net/").alias("url"), F.lit("<p>x").alias("html"))
+    assert [tuple(r)[: len(names)] for r in extract_main_text(pages).distinct().collect()] == [tuple(names)]
+
+
 def test_stages_of_an_empty_table(spark, tables):
     docs = spark.read.parquet(f"{tables}/documents.parquet").limit(0)
     for _, function in corpus_pipeline.STAGES:

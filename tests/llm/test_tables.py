@@ -100,3 +100,11 @@ def test_vectors_with_gaps_have_no_whole_numbers(spark):
     rows = [([0.5, -0.0001],), ([float("nan")],), ([float("inf")],), ([None, 1.0],), (None,), ([],)]
     found = spark.createDataFrame(rows, "v array<float>").select(whole_numbers(F.col("v"), 1024).alias("v")).collect()
     assert [r["v"] for r in found] == [[512, -1], None, None, None, None, []]
+
+
+def test_rows_without_ids_reach_their_targets(spark):
+    rows = [(None, "a", f"{i} b c d") for i in range(2000)] + [(i, "b", "a b") for i in range(4000)]
+    sizes = mix_sizes(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    for source in ("a", "b"):
+        some = [r for r in sizes if (r["size"] == 4) == (source == "a")]
+        assert sum(r["taken"] for r in some) == pytest.approx(some[0]["target"], abs=8)
