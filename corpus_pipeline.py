@@ -31,11 +31,11 @@ def keep_one_of_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     Rows are told apart by a number of their own, since ids can be null or repeat. A row with
     a null id is kept only if its whole group has none.
     """
-    numbered = stage(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
-    groups = group_near_copies(numbered.select(order.alias("_order"), "text"), "_order")
-    kept = groups.where("_order._row = component_id._row").select("_order._row")
-    return numbered.join(kept, "_row", "left_semi").select(*docs.columns)
+    numbered = stage(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "numbered-documents")
+    order = F.struct(F.col("document.doc_id").isNull().alias("unnamed"), "document.doc_id", "row")
+    groups = group_near_copies(numbered.select(order.alias("place"), "document.text"), "place")
+    kept = groups.where("place.row = component_id.row").select("place.row")
+    return numbered.join(kept, "row", "left_semi").select("document.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
