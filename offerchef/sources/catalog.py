@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RECIPE_TABLE_DDL = "`customer_hash` STRING, `recipe` STRING, `timestamp` TIMESTAMP"
 
@@ -24,9 +25,12 @@ def write_snapshot(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
-    """Replace only the partitions present in ``df``; other partitions are kept."""
+    """Replace only the partitions present in ``df``; other partitions are kept.
+
+    Each partition's rows are brought together first, in as many files as their size asks for.
+    """
     (
-        df.write.format(fmt)
+        df.hint("rebalance", *map(F.col, partition_cols)).write.format(fmt)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
