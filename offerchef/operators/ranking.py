@@ -20,7 +20,8 @@ def number_rows(df: DataFrame, order: Column | list[Column], rank_col: str, firs
     Rows that tie in ``order`` get neighbouring numbers. An empty DataFrame stays empty.
     """
     keys = list(order) if isinstance(order, (list, tuple)) else [order]
-    staged = stage(df.repartitionByRange(*keys).sortWithinPartitions(*keys), "numbered")
+    # As one column, rows can't clash with the names used here.
+    staged = stage(df.repartitionByRange(*keys).sortWithinPartitions(*keys).select(F.struct("*").alias("row")), "numbered")
     name = F.col("_metadata.file_name")
     file = F.struct(
         F.regexp_extract(name, r"^part-(\d+)", 1).cast("long"),
@@ -31,8 +32,8 @@ def number_rows(df: DataFrame, order: Column | list[Column], rank_col: str, firs
     starts = files.select(
         F.col("_file").alias("_start_file"), F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start")
     )
-    placed = staged.select("*", file.alias("_file"), F.col("_metadata.row_index").alias("_position"))
+    placed = staged.select("row", file.alias("_file"), F.col("_metadata.row_index").alias("_position"))
     # One row for each file: never more than the shuffle has partitions.
     return placed.join(F.broadcast(starts), F.col("_file") == F.col("_start_file")).select(
-        *[staged[c] for c in staged.columns], (F.col("_start") + F.col("_position") + first).alias(rank_col)
+        "row.*", (F.col("_start") + F.col("_position") + first).alias(rank_col)
     )
