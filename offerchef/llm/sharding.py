@@ -71,11 +71,8 @@ def shard_rows(df: DataFrame, order: list[str], shards: int, seed: int = 0) -> D
     def place(numbers: pd.Series) -> pd.Series:
         return pd.Series(permute(numbers.to_numpy(), size, seed))
 
-    return (
-        numbered.withColumn("_place", place("row_number"))
-        .withColumns({"shard": (F.col("_place") % shards).cast("int"), "slot": F.floor(F.col("_place") / F.lit(shards))})
-        .drop("_place")
-    )
+    placed = numbered.select(F.struct("*").alias("row"), place("row_number").alias("place"))
+    return placed.select("row.*", (F.col("place") % shards).cast("int").alias("shard"), F.floor(F.col("place") / F.lit(shards)).alias("slot"))
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:

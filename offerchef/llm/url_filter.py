@@ -68,9 +68,10 @@ def filter_urls(urls: DataFrame, rules: DataFrame, url_col: str = "url", default
         F.max(F.size(F.split("rule_host", r"\."))).alias("labels"),
         F.max(F.size(F.split("rule_path", "/")) - 1).alias("slashes"),
     ).first()
-    judged = urls.withColumns({"host": url_host(F.col(url_col)), "path": url_path(F.col(url_col))})
+    judged = urls.select(F.struct("*").alias("row"), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))
+    kept = [F.col("row").getField(c).alias(c) for c in urls.columns if c not in ("host", "path", "rule", "verdict")]
     if most["labels"] is None:
-        return judged.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit(default)})
+        return judged.select(*kept, "host", "path", F.lit(None).cast("string").alias("rule"), F.lit(default).alias("verdict"))
 
     def digest(host: Column, directory: Column) -> Column:
         return F.sha2(F.concat(host, directory), 256)
@@ -84,9 +85,10 @@ def filter_urls(urls: DataFrame, rules: DataFrame, url_col: str = "url", default
         .withColumn("_directory", F.explode(_path_prefixes(F.col("_path"), most["slashes"])))
         .withColumn("_digest", digest(F.col("_suffix"), F.col("_directory")))
     )
+    # Whole digests are as long as each other; an equality would make them keys of the join too.
     fits = (
         (F.substring("_digest", 1, PREFIX_DIGITS) == F.substring("rule_digest", 1, PREFIX_DIGITS))
-        & (F.col("_digest") == F.col("rule_digest"))
+        & F.col("_digest").startswith(F.col("rule_digest"))
         & F.col("_path").startswith(F.col("rule_path"))
     )
     rule = F.concat("rule_host", "rule_path")
@@ -107,7 +109,9 @@ def filter_urls(urls: DataFrame, rules: DataFrame, url_col: str = "url", default
         (F.xxhash64("host", "path") == F.col("_hash")) & (F.col("host") == F.col("_host")) & (F.col("path") == F.col("_path")),
         "left",
     ).select(
-        *[judged[c] for c in judged.columns if c not in ("rule", "verdict")],
+        *kept,
+        "host",
+        "path",
         F.col("_best.rule").alias("rule"),
         F.coalesce("_best.verdict", F.lit(default)).alias("verdict"),
     )
