@@ -15,6 +15,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offerchef.config import fresh_path
+from offerchef.sources.staging import stage
+
 #: Vectors in a block of candidates and in a block of queries.
 BLOCK_ROWS, QUERY_ROWS = 4096, 512
 #: Components of the queries that are broadcast at a time (16 bytes each).
@@ -35,7 +38,7 @@ def _postings(rows: int):
             for at in range(0, len(batch), rows):
                 part = batch.iloc[at : at + rows]
                 sizes = [len(v) for v in part["vector"]]
-                weights = np.concatenate([*part["vector"], np.zeros(0)]).astype(np.int64)
+                weights = np.concatenate([*part["vector"], np.zeros(0, np.int64)]).astype(np.int64)
                 row = np.repeat(np.arange(len(part)), sizes)
                 term = np.arange(len(weights)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
                 held = weights != 0
@@ -77,19 +80,22 @@ def best_of(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     return at[np.lexsort((ids[at], -scores[at]))[:k]]
 
 
-def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int = 10) -> DataFrame:
+def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int = 10, wave_components: int = WAVE_COMPONENTS) -> DataFrame:
     """The ``k`` candidates with the highest inner product for each query.
 
     Both tables have ``id`` (long) and ``vector`` (whole numbers; missing components count as
     0). Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; ties go to the
     smaller id. A candidate with the query's own id is left out. Rows with a null id or vector
     take no part. Candidates that repeat may each take a rank; of queries that share an id,
-    the smallest vector is asked.
+    the smallest vector is asked. Queries with more than ``wave_components`` components go in
+    waves, each of which stores its result, so the plan stays the same at every size.
     """
     asked = queries.where("id is not null and vector is not null").groupBy("id").agg(F.min("vector").alias("vector"))
     held = candidates.where("id is not null and vector is not null").select("id", "vector").mapInPandas(_postings(BLOCK_ROWS), POSTINGS)
     components = asked.agg(F.coalesce(F.sum(F.size("vector")), F.lit(0))).first()[0]
-    waves = components // WAVE_COMPONENTS + 1
+    waves = components // wave_components + 1
+    if waves > 1:  # every wave reads the postings again
+        asked, held = stage(asked, "queries"), stage(held, "postings")
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -103,12 +109,18 @@ def exact_top_k(queries: DataFrame, candidates: DataFrame, k: int = 10) -> DataF
                     found.append(np.column_stack((np.full(len(best), query), ids[best], row[best])))
                 yield pd.DataFrame(np.concatenate(found), columns=["query_id", "vec_id", "score"])
 
-    found = None
-    for wave in range(waves):
-        # Queries of one wave are broadcast; their size is bounded by WAVE_COMPONENTS.
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+
+    def best_of_wave(wave: int) -> DataFrame:
+        # Queries of one wave are broadcast; their size is bounded by ``wave_components``.
         part = asked.where(F.pmod(F.xxhash64("id"), F.lit(waves)) == wave).coalesce(1).mapInPandas(_postings(QUERY_ROWS), POSTINGS)
         part = part.select(*[F.col(c).alias(f"q_{c}") for c in part.columns])
-        best = held.crossJoin(F.broadcast(part)).mapInPandas(search, "query_id long, vec_id long, score long")
-        found = best if found is None else found.union(best)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+        found = held.crossJoin(F.broadcast(part)).mapInPandas(search, "query_id long, vec_id long, score long")
+        return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    if waves == 1:
+        return best_of_wave(0)
+    folder = fresh_path(queries.sparkSession, "nearest")
+    for wave in range(waves):
+        best_of_wave(wave).write.parquet(f"{folder}/wave={wave}")
+    return queries.sparkSession.read.parquet(folder).drop("wave")

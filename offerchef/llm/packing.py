@@ -163,7 +163,7 @@ def pack_pieces(pieces: DataFrame, groups: int, length: int = 2048, key: str = "
     """Add ``sequence_id`` and ``offset`` to pieces that have ``key``, ``start`` and ``length``.
 
     Pieces are dealt into ``groups`` by a hash; each group has sequences of its own. Within a
-    sequence the offsets have no gaps. The same pieces and groups give the same result.
+    sequence the offsets have no gaps. The same pieces in the same partitions give the same result.
     """
 
     def pack(batch: pd.DataFrame) -> pd.DataFrame:
@@ -172,7 +172,8 @@ def pack_pieces(pieces: DataFrame, groups: int, length: int = 2048, key: str = "
         return batch.assign(sequence_id=batch["_group"] * 2**24 + sequences, offset=offsets).drop(columns="_group")
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema) + ", sequence_id long, offset long"
-    group = F.pmod(F.xxhash64(key, "start", "ids_crc32"), F.lit(groups))
+    # The row's own number keeps pieces that repeat exactly from meeting in one group.
+    group = F.pmod(F.xxhash64(key, "start", "ids_crc32", F.monotonically_increasing_id()), F.lit(groups))
     return pieces.withColumn("_group", group).groupBy("_group").applyInPandas(pack, schema)
 
 
