@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from offerchef.llm.mixing import mix_documents, mix_sizes
+from offerchef.llm.mixing import expected_copies, mix_documents, mix_sizes
 from offerchef.llm.nearest_vectors import exact_top_k, whole_numbers
 from offerchef.llm.sharding import permute, row_at, shard_rows, write_shards
 from offerchef.llm.url_filter import filter_urls
@@ -108,3 +108,50 @@ def test_rows_without_ids_reach_their_targets(spark):
     for source in ("a", "b"):
         some = [r for r in sizes if (r["size"] == 4) == (source == "a")]
         assert sum(r["taken"] for r in some) == pytest.approx(some[0]["target"], abs=8)
+
+
+def test_expected_copies_add_up_to_the_target(spark):
+    rows = [(s, step, 10 * (step + 9), target) for s, target in [("a", 100.0), ("b", 900.0), (None, 1620.0)] for step in (-8, 0, 8, 24)]
+    rows += [("empty", 0, 0, 0.0)]
+    sizes = spark.createDataFrame([(s, step, size, t) for s, step, size, t in rows], "source string, weight_step int, size long, target double")
+    found = expected_copies(sizes).collect()
+    for source, target in {(r["source"], r["target"]) for r in found}:
+        mine = [r for r in found if r["source"] == source]
+        reachable = min(target, 3 * sum(r["size"] for r in mine))
+        assert sum(r["size"] * r["copies"] for r in mine) == pytest.approx(reachable)
+        free = {round(r["copies"] / 2 ** (r["weight_step"] / 8), 9) for r in mine if r["copies"] < 3}
+        assert len(free) <= 1 and all(0 <= r["copies"] <= 3 for r in mine)
+
+
+def test_draws_follow_the_odds_of_each_document(spark):
+    """Over many seeds, documents of equal length are drawn in proportion to their weights."""
+    rows = [(i, "a" if i < 400 else "b", "word " * 5, 2.0 ** (i % 3)) for i in range(1200)]
+    documents = spark.createDataFrame(rows, "doc_id long, source string, text string, liking double")
+    drawn = {}
+    for seed in range(6):
+        for r in mix_sizes(documents, seed=seed, weight=F.col("liking")).where("source_size = 4000").collect():
+            drawn.setdefault(r["doc_id"] % 3, []).append(r["taken"] / r["size"])
+            target = r["target"]
+    shares = [np.mean(drawn[i]) for i in range(3)]
+    # The level times 1, 2 and 4; together they meet the target.
+    assert np.mean(np.concatenate([drawn[i] for i in range(3)])) == pytest.approx(target / 4000, abs=0.01)
+    assert shares[1] / shares[0] == pytest.approx(2, rel=0.1) and shares[2] / shares[0] == pytest.approx(min(4, 3 / shares[0]), rel=0.1)
+
+
+def test_waves_of_queries_equal_one_wave(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, [int(x) for x in rng.integers(-3, 4, 6)]) for i in range(300)] + [(7, [2**60 + 1]), (301, [1])]
+    table = spark.createDataFrame(rows, "id long, vector array<long>")
+    one, many = exact_top_k(table, table, 5), exact_top_k(table, table, 5, wave_components=500)
+    assert many.columns == one.columns and sorted(many.collect()) == sorted(one.collect())
+
+
+def test_input_columns_of_any_name_are_kept(spark):
+    names = ["_host", "_path", "_hash", "_file", "_start", "_place", "place", "row", "target", "copies", "mark", "_source"]
+    rows = spark.range(20).select(
+        F.col("id").alias("doc_id"), F.lit("http://a.com/x").alias("url"), F.lit("a").alias("source"), F.lit("b c").alias("text"), *[F.lit(n).alias(n) for n in names]
+    )
+    rules = spark.createDataFrame([("a.com", "/", "block")], "host string, path string, verdict string")
+    for found in (filter_urls(rows, rules), filter_urls(rows, rules.limit(0)), shard_rows(rows, ["doc_id"], 3), mix_documents(rows)):
+        assert {tuple(r) for r in found.select(*names).collect()} == {tuple(names)}
+        assert found.select("doc_id").distinct().count() == 20
