@@ -12,6 +12,7 @@ import duckdb
 TABLES = [
     "offer_allocations", "offer_file_lines", "articles", "article_hierarchy",
     "food_departments", "market_profiles", "recipe_replies", "offer_file_manifest",
+    "recipe_runs", "run_replies", "published_recipes",
 ]
 
 
