@@ -6,9 +6,12 @@ all drop out still gets an empty basket; the NULL customer always gets an empty
 one because keys match by plain equality.
 
 To keep hot customers (test cards with very many lines) cheap, lines are first
-counted per (customer, name) with map-side partial aggregation; only the distinct
-names of a customer and their counts are shuffled and collected, and the list is
-expanded with ``array_repeat`` at the end.
+counted per (customer, name); only the distinct names of a customer and their counts
+are collected, and the list is expanded with ``array_repeat`` at the end.
+
+For the baskets of whole days, each customer's lines are brought together once and then counted and
+collected in place. Hardly any line repeats, so counting before the shuffle would fill the memory of
+a task with nearly as many groups as lines, and spill them.
 """
 
 from __future__ import annotations
@@ -57,9 +60,8 @@ def count_names(offers: DataFrame, catalog: DataFrame, keep: Column, keys: Seque
     matched = catalog.withColumn("_hit", F.lit(True))
     joined = join_small_side(offers, matched, ["opco", "material_number"], "left")
     use = F.coalesce(F.col("_hit") & keep, F.lit(False)) & F.col("customer_hash").isNotNull()
-    return joined.groupBy(*keys, "customer_hash", F.when(use, F.col("article_ft")).alias("name"), use.alias("use")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    named = joined.select(*keys, "customer_hash", F.when(use, F.col("article_ft")).alias("name"), use.alias("use"))
+    return named.repartition(*keys, "customer_hash").groupBy(*keys, "customer_hash", "name", "use").agg(F.count(F.lit(1)).alias("n"))
 
 
 def baskets_from_counts(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
