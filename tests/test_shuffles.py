@@ -1,6 +1,8 @@
 """Offers of a customer are shuffled once and counted afterwards, so that no task holds a group for nearly every line."""
 
 from edge import market_data
+from offerchef.operators.replies import REPLY_LOG_SCHEMA
+from offerchef.plans import reports
 from offerchef.plans.daily import every_day_baskets
 
 
@@ -14,3 +16,9 @@ def counts_before_shuffle(df):
 
 def test_baskets(spark):
     assert not counts_before_shuffle(every_day_baskets(market_data(spark)))
+
+
+def test_recipe_item_mentions(spark):
+    replies = spark.createDataFrame([], REPLY_LOG_SCHEMA)
+    plan = reports.recipe_item_mentions(market_data(spark), replies)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_count(1)" in plan and plan.count("REPARTITION_BY_COL") == 1
