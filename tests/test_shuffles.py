@@ -22,3 +22,7 @@ def test_recipe_item_mentions(spark):
     replies = spark.createDataFrame([], REPLY_LOG_SCHEMA)
     plan = reports.recipe_item_mentions(market_data(spark), replies)._jdf.queryExecution().executedPlan().toString()
     assert "partial_count(1)" in plan and plan.count("REPARTITION_BY_COL") == 1
+
+
+def test_basket_changes(spark):
+    assert not counts_before_shuffle(reports.basket_changes(market_data(spark)))
