@@ -28,7 +28,9 @@ def offers_as_known(recipes: DataFrame, offers: DataFrame, profiles: dict[str, M
     """
     keyed = keyed_offers(offers, profiles, latest_only=False).where("customer_hash is not null")
     dated = join_small_side(keyed, delivery_times(offers), ["source_file", "loaded_at"])
-    lines = dated.groupBy(*HISTORY_KEYS, "promotion_header_id", "material_number", "loaded_at", "replaced_at").agg(F.count(F.lit(1)).alias("n"))
+    offer = [*HISTORY_KEYS, "promotion_header_id", "material_number", "loaded_at", "replaced_at"]
+    # Hardly any line repeats, so lines are counted where the customer's recipes are joined, not before the shuffle.
+    lines = dated.select(offer).repartition(*HISTORY_KEYS).groupBy(offer).agg(F.count(F.lit(1)).alias("n"))
     then = (F.col("loaded_at") <= F.col("generated_at")) & (F.col("replaced_at").isNull() | (F.col("replaced_at") > F.col("generated_at")))
     by_offer = recipes.select(*HISTORY_KEYS, "generated_at").join(lines, HISTORY_KEYS, "left").groupBy(
         *HISTORY_KEYS, "generated_at", "promotion_header_id", "material_number"

@@ -2,7 +2,7 @@
 
 from edge import market_data
 from offerchef.operators.replies import REPLY_LOG_SCHEMA
-from offerchef.plans import reports
+from offerchef.plans import freshness, reports
 from offerchef.plans.daily import every_day_baskets
 
 
@@ -26,3 +26,10 @@ def test_recipe_item_mentions(spark):
 
 def test_basket_changes(spark):
     assert not counts_before_shuffle(reports.basket_changes(market_data(spark)))
+
+
+def test_recipe_freshness(spark):
+    data = market_data(spark)
+    recipes = spark.createDataFrame([], "opco string, process_date date, customer_hash string, generated_at timestamp")
+    known = freshness.offers_as_known(recipes, data.offers, data.profiles)._jdf.queryExecution().executedPlan().toString()
+    assert known.count("REPARTITION_BY_COL") == 1
