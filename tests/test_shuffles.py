@@ -33,3 +33,7 @@ def test_recipe_freshness(spark):
     recipes = spark.createDataFrame([], "opco string, process_date date, customer_hash string, generated_at timestamp")
     known = freshness.offers_as_known(recipes, data.offers, data.profiles)._jdf.queryExecution().executedPlan().toString()
     assert known.count("REPARTITION_BY_COL") == 1
+
+
+def test_oversized_baskets(spark):
+    assert not counts_before_shuffle(reports.oversized_baskets(market_data(spark)))
