@@ -37,3 +37,7 @@ def test_recipe_freshness(spark):
 
 def test_oversized_baskets(spark):
     assert not counts_before_shuffle(reports.oversized_baskets(market_data(spark)))
+
+
+def test_prompt_length_stats(spark):
+    assert not counts_before_shuffle(reports.prompt_length_stats(spark, market_data(spark)))
