@@ -71,6 +71,15 @@ def daily_offer_counts(data: MarketData) -> DataFrame:
     )
 
 
+def together(offers: DataFrame, *keys: str) -> DataFrame:
+    """``offers`` with all rows of a customer, for each value of ``keys``, in one task.
+
+    Nearly every offer of a customer is another one. Groups that name the customer and more are therefore
+    counted after the shuffle; before it they would fill a task's memory and make nothing smaller.
+    """
+    return offers.repartition(*keys, "customer_hash")
+
+
 def promotion_reach(data: MarketData) -> DataFrame:
     o = data.all_offers()
     return o.groupBy("opco", "promotion_header_id").agg(
@@ -112,8 +121,8 @@ def multi_promotion_articles(data: MarketData) -> DataFrame:
 
 
 def repeated_offer_lines(data: MarketData) -> DataFrame:
-    o = data.all_offers()
-    g = o.groupBy("source_file", "promotion_header_id", "customer_hash", "material_number").agg(
+    o = data.all_offers().select("source_file", "promotion_header_id", "customer_hash", "material_number")
+    g = together(o, "source_file").groupBy("source_file", "promotion_header_id", "customer_hash", "material_number").agg(
         F.count(F.lit(1)).alias("copies")
     )
     return g.where(F.col("copies") >= 2)

@@ -41,3 +41,7 @@ def test_oversized_baskets(spark):
 
 def test_prompt_length_stats(spark):
     assert not counts_before_shuffle(reports.prompt_length_stats(spark, market_data(spark)))
+
+
+def test_repeated_offer_lines(spark):
+    assert not counts_before_shuffle(reports.repeated_offer_lines(market_data(spark)))
