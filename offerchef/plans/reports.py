@@ -92,9 +92,10 @@ def promotion_reach(data: MarketData) -> DataFrame:
 
 
 def top_offered_articles(data: MarketData, k: int = 10) -> DataFrame:
-    o = data.all_offers().where(F.col("material_number").isNotNull())
-    counts = o.groupBy(*DAY, "material_number").agg(
-        F.count(F.lit(1)).alias("n_lines"), F.count_distinct("customer_hash").alias("n_customers")
+    o = data.all_offers().where(F.col("material_number").isNotNull()).select(*DAY, "material_number", "customer_hash")
+    per_customer = together(o, *DAY).groupBy(*DAY, "material_number", "customer_hash").agg(F.count(F.lit(1)).alias("n"))
+    counts = per_customer.groupBy(*DAY, "material_number").agg(
+        F.sum("n").alias("n_lines"), F.count("customer_hash").alias("n_customers")
     )
     w = Window.partitionBy(*DAY).orderBy(F.col("n_lines").desc(), F.col("material_number").asc())
     ranked = counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)

@@ -45,3 +45,7 @@ def test_prompt_length_stats(spark):
 
 def test_repeated_offer_lines(spark):
     assert not counts_before_shuffle(reports.repeated_offer_lines(market_data(spark)))
+
+
+def test_top_offered_articles(spark):
+    assert not counts_before_shuffle(reports.top_offered_articles(market_data(spark)))
