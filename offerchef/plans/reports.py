@@ -82,12 +82,19 @@ def together(offers: DataFrame, *keys: str) -> DataFrame:
 
 def promotion_reach(data: MarketData) -> DataFrame:
     o = data.all_offers()
-    return o.groupBy("opco", "promotion_header_id").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count_distinct("customer_hash").alias("n_customers"),
-        F.count_distinct("material_number").alias("n_materials"),
-        F.min("process_date").alias("first_day"),
-        F.max("process_date").alias("last_day"),
+    keys = ["opco", "promotion_header_id"]
+    per_customer = together(o.select(*keys, "customer_hash", "process_date"), "opco").groupBy(*keys, "customer_hash").agg(
+        F.count(F.lit(1)).alias("n"), F.min("process_date").alias("first"), F.max("process_date").alias("last")
+    )
+    reach = per_customer.groupBy(*keys).agg(
+        F.sum("n").alias("n_lines"),
+        F.count("customer_hash").alias("n_customers"),
+        F.min("first").alias("first_day"),
+        F.max("last").alias("last_day"),
+    )
+    materials = o.groupBy(*keys).agg(F.count_distinct("material_number").alias("n_materials"))
+    return reach.join(materials, null_safe_on(reach, materials, keys)).select(
+        *[reach[k] for k in keys], "n_lines", "n_customers", "n_materials", "first_day", "last_day"
     )
 
 

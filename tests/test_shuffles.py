@@ -49,3 +49,7 @@ def test_repeated_offer_lines(spark):
 
 def test_top_offered_articles(spark):
     assert not counts_before_shuffle(reports.top_offered_articles(market_data(spark)))
+
+
+def test_promotion_reach(spark):
+    assert not counts_before_shuffle(reports.promotion_reach(market_data(spark)))
