@@ -122,6 +122,7 @@ def customer_offer_history(data: MarketData) -> DataFrame:
 
 def multi_promotion_articles(data: MarketData) -> DataFrame:
     o = data.all_offers().where(F.col("customer_hash").isNotNull() & F.col("material_number").isNotNull())
+    o = together(o.select(*DAY, "customer_hash", "material_number", "promotion_header_id"), *DAY)
     g = o.groupBy(*DAY, "customer_hash", "material_number").agg(
         F.count_distinct("promotion_header_id").alias("n_promotions"), F.count(F.lit(1)).alias("n_lines")
     )

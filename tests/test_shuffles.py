@@ -53,3 +53,7 @@ def test_top_offered_articles(spark):
 
 def test_promotion_reach(spark):
     assert not counts_before_shuffle(reports.promotion_reach(market_data(spark)))
+
+
+def test_multi_promotion_articles(spark):
+    assert not counts_before_shuffle(reports.multi_promotion_articles(market_data(spark)))
