@@ -1,8 +1,9 @@
 """Reports over offers, dimensions, baskets and stored replies.
 
-Every report is a declarative aggregation: counts and distinct counts are
-aggregated partially on the map side, so a hot key (a test card, a mass
-promotion, one huge file) never gathers its rows in one task. Small fixed-size
+Every report is a declarative aggregation. Counts by market, day, promotion or article
+are aggregated partially on the map side, so a mass promotion or one huge file never
+gathers its rows in one task; groups that also name the customer hardly ever repeat
+and are counted after one shuffle by customer. Small fixed-size
 sides (profiles, food lists, day lists) are broadcast; dimension-sized sides go
 through the size-checked join.
 """
