@@ -9,9 +9,9 @@ To keep hot customers (test cards with very many lines) cheap, lines are first
 counted per (customer, name); only the distinct names of a customer and their counts
 are collected, and the list is expanded with ``array_repeat`` at the end.
 
-For the baskets of whole days, each customer's lines are brought together once and then counted and
-collected in place. Hardly any line repeats, so counting before the shuffle would fill the memory of
-a task with nearly as many groups as lines, and spill them.
+For the baskets of whole days, each customer's lines are brought together once and their names
+collected in place, repeats included. Hardly any line repeats, so counting them, before the shuffle or
+after it, would fill the memory of a task with nearly as many groups as lines, and spill them.
 """
 
 from __future__ import annotations
@@ -51,8 +51,8 @@ def customer_baskets(cohort: DataFrame, lines: DataFrame) -> DataFrame:
     return out.select("customer_hash", F.coalesce(F.col("items"), empty_items()).alias("items"))
 
 
-def count_names(offers: DataFrame, catalog: DataFrame, keep: Column, keys: Sequence[str]) -> DataFrame:
-    """How often each name counts for every customer of every group in ``keys``: name, use, n.
+def _named_offers(offers: DataFrame, catalog: DataFrame, keep: Column, keys: Sequence[str]) -> DataFrame:
+    """The name that each offer adds to its customer's basket: name, use.
 
     Offers are left-joined to the catalog, so customers whose offers never match still have a
     row, without ``use``; ``keep`` selects the catalog rows that count as basket lines.
@@ -60,7 +60,12 @@ def count_names(offers: DataFrame, catalog: DataFrame, keep: Column, keys: Seque
     matched = catalog.withColumn("_hit", F.lit(True))
     joined = join_small_side(offers, matched, ["opco", "material_number"], "left")
     use = F.coalesce(F.col("_hit") & keep, F.lit(False)) & F.col("customer_hash").isNotNull()
-    named = joined.select(*keys, "customer_hash", F.when(use, F.col("article_ft")).alias("name"), use.alias("use"))
+    return joined.select(*keys, "customer_hash", F.when(use, F.col("article_ft")).alias("name"), use.alias("use"))
+
+
+def count_names(offers: DataFrame, catalog: DataFrame, keep: Column, keys: Sequence[str]) -> DataFrame:
+    """How often each name counts for every customer of every group in ``keys``: name, use, n."""
+    named = _named_offers(offers, catalog, keep, keys)
     return named.repartition(*keys, "customer_hash").groupBy(*keys, "customer_hash", "name", "use").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -70,9 +75,19 @@ def baskets_from_counts(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counted.groupBy(*keys, "customer_hash").agg(_expand(pairs).alias("items"))
 
 
-def all_baskets(offers: DataFrame, catalog: DataFrame, keep: Column, keys: Sequence[str] = ("opco", "process_date")) -> DataFrame:
-    """Baskets of every customer of every group in ``keys``, in one pass over the offers."""
-    return baskets_from_counts(count_names(offers, catalog, keep, keys), keys)
+def all_baskets(offers: DataFrame, catalog: DataFrame, keep: Column, keys: Sequence[str] = ("opco", "process_date"),
+                together: Sequence[str] | None = None) -> DataFrame:
+    """Baskets of every customer of every group in ``keys``, in one pass over the offers.
+
+    Customers are brought together by ``together``, some of ``keys``; by default all of them. With
+    fewer, a later step that needs the baskets of several groups side by side has no shuffle of its own.
+    """
+    # A fixed number: shuffled lines are small, and Spark would merge them into tasks that hold many times their size in memory.
+    tasks = int(offers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    named = _named_offers(offers, catalog, keep, keys).repartition(tasks, *(keys if together is None else together), "customer_hash")
+    names = F.collect_list(F.when(F.col("use"), F.struct("name")))
+    # Spark sorts by the first key before all others; customers differ most.
+    return named.groupBy("customer_hash", *keys).agg(F.sort_array(names)["name"].alias("items")).select(*keys, "customer_hash", "items")
 
 
 def all_basket_sizes(offers: DataFrame, catalog: DataFrame, keep: Column, keys: Sequence[str] = ("opco", "process_date")) -> DataFrame:

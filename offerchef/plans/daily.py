@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -114,11 +114,11 @@ def cohort_baskets(offers: DataFrame, catalog: DataFrame, food_filter: bool, lim
     return customer_baskets(cohort, lines)
 
 
-def every_day_baskets(data: MarketData, offers: DataFrame | None = None) -> DataFrame:
+def every_day_baskets(data: MarketData, offers: DataFrame | None = None, together: Sequence[str] | None = None) -> DataFrame:
     """opco, process_date, customer_hash, items for every market and day, one pass."""
     keyed = offers if offers is not None else data.all_offers()
     keep = keep_condition(applies_food_filter(data.profiles))
-    return all_baskets(keyed, data.catalog(), keep, keys=("opco", "process_date"))
+    return all_baskets(keyed, data.catalog(), keep, keys=("opco", "process_date"), together=together)
 
 
 def every_day_basket_sizes(data: MarketData) -> DataFrame:

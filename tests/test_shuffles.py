@@ -14,14 +14,26 @@ def counts_before_shuffle(df):
     return any("partial_" in below for _, below in shuffles)
 
 
+def shuffles_of_customers(df):
+    plan = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    return sum("Exchange hashpartitioning" in node and "customer_hash" in node for node in plan)
+
+
+def counts_lines(df):
+    """Whether there is a group for each name of each customer."""
+    plan = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    return any("Aggregate(keys=" in node and "customer_hash" in node and "name#" in node.split("functions=")[0] for node in plan)
+
+
 def test_baskets(spark):
-    assert not counts_before_shuffle(every_day_baskets(market_data(spark)))
+    baskets = every_day_baskets(market_data(spark))
+    assert not counts_before_shuffle(baskets) and not counts_lines(baskets)
 
 
 def test_recipe_item_mentions(spark):
     replies = spark.createDataFrame([], REPLY_LOG_SCHEMA)
-    plan = reports.recipe_item_mentions(market_data(spark), replies)._jdf.queryExecution().executedPlan().toString()
-    assert "partial_count(1)" in plan and plan.count("REPARTITION_BY_COL") == 1
+    mentions = reports.recipe_item_mentions(market_data(spark), replies)
+    assert mentions._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_NUM") == 1 and not counts_lines(mentions)
 
 
 def test_basket_changes(spark):
@@ -36,7 +48,8 @@ def test_recipe_freshness(spark):
 
 
 def test_oversized_baskets(spark):
-    assert not counts_before_shuffle(reports.oversized_baskets(market_data(spark)))
+    large = reports.oversized_baskets(market_data(spark))
+    assert not counts_before_shuffle(large) and not counts_lines(large)
 
 
 def test_prompt_length_stats(spark):
