@@ -298,7 +298,7 @@ def basket_summary(data: MarketData) -> DataFrame:
 def basket_changes(data: MarketData) -> DataFrame:
     """Each customer's basket against the one of the day before: new, same or changed."""
     days = Window.partitionBy("opco", "customer_hash").orderBy("process_date")
-    b = every_day_baskets(data).withColumns(
+    b = every_day_baskets(data, together=["opco"]).withColumns(
         {"_day": F.lag("process_date").over(days), "_items": F.lag("items").over(days)}
     )
     status = (

@@ -37,7 +37,9 @@ def test_recipe_item_mentions(spark):
 
 
 def test_basket_changes(spark):
-    assert not counts_before_shuffle(reports.basket_changes(market_data(spark)))
+    changes = reports.basket_changes(market_data(spark))
+    assert not counts_before_shuffle(changes) and not counts_lines(changes)
+    assert shuffles_of_customers(changes) == 1
 
 
 def test_recipe_freshness(spark):
