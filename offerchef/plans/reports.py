@@ -534,7 +534,8 @@ def recipe_item_mentions(data: MarketData, replies: DataFrame) -> DataFrame:
     keep = keep_condition(applies_food_filter(data.profiles))
     baskets = all_baskets(offers, data.catalog(), keep, keys=DAY)
     keys = [*DAY, "customer_hash"]
-    j = hist.join(baskets, null_safe_on(hist, baskets, keys), "left")
+    # The customer without a key never has names, so plain equality finds all of them and leaves the baskets where they are.
+    j = hist.join(baskets, [hist[k] == baskets[k] for k in keys], "left")
     names = F.array_distinct(F.filter(F.coalesce(baskets["items"], F.array().cast("array<string>")),
                                       lambda x: x.isNotNull()))
     mentioned = F.filter(names, lambda x: F.instr(hist["recipe"], x) > 0)

@@ -34,6 +34,8 @@ def test_recipe_item_mentions(spark):
     replies = spark.createDataFrame([], REPLY_LOG_SCHEMA)
     mentions = reports.recipe_item_mentions(market_data(spark), replies)
     assert mentions._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_NUM") == 1 and not counts_lines(mentions)
+    # One shuffle for the offers and one for the replies.
+    assert shuffles_of_customers(mentions) <= 2
 
 
 def test_basket_changes(spark):
