@@ -57,7 +57,8 @@ def test_oversized_baskets(spark):
 
 
 def test_prompt_length_stats(spark):
-    assert not counts_before_shuffle(reports.prompt_length_stats(spark, market_data(spark)))
+    lengths = reports.prompt_length_stats(spark, market_data(spark))
+    assert not counts_before_shuffle(lengths) and not counts_lines(lengths)
 
 
 def test_repeated_offer_lines(spark):
