@@ -17,6 +17,8 @@ from offerchef.sources.staging import stage
 
 #: Letters of the run under which a name is looked up in recipes.
 RUN = 6
+#: Lists of up to this many names are compared by pairs of names, longer ones by single names.
+PAIRED = 80
 
 
 def _runs(text: str, length: int) -> Column:
@@ -46,11 +48,25 @@ def _keys(least: int) -> Column:
     return F.flatten(F.transform("names", lambda a, i: F.transform(F.slice("names", i + 2, F.size("names")), lambda b: F.array(a, b))))
 
 
+def _in_common(lists: tuple[DataFrame, DataFrame], keys: Column, least: int) -> DataFrame:
+    """Recipes and baskets that share at least ``least`` of their ``keys``."""
+    filed = [df.select("opco", c, F.explode(keys).alias("key")) for df, c in zip(lists, ("recipe_id", "basket_id"))]
+    shared = filed[0].join(filed[1], ["opco", "key"]).groupBy("opco", "recipe_id", "basket_id").agg(F.count(F.lit(1)).alias("n"))
+    return shared.where(F.col("n") >= least).drop("n")
+
+
 def _who_serves_whom(found: DataFrame, wanted: DataFrame, least: int) -> DataFrame:
-    """Recipes and baskets, both as lists of names, with at least ``least`` names in common."""
-    keys = [df.select("opco", c, F.explode(_keys(least)).alias("key")) for df, c in ((found, "recipe_id"), (wanted, "basket_id"))]
-    shared = keys[0].join(keys[1], ["opco", "key"]).groupBy("opco", "recipe_id", "basket_id").agg(F.count(F.lit(1)).alias("n"))
-    return shared.where(F.col("n") >= (1 if least < 2 else least * (least - 1) // 2)).drop("n")
+    """Recipes and baskets, both as lists of names, with at least ``least`` names in common.
+
+    Few lists share a pair of names, but a long list, such as the basket of a test card, has far too many
+    pairs for one row. Where either list is long, the single names in common are counted.
+    """
+    if least < 2:
+        return _in_common((found, wanted), _keys(1), 1)
+    short, long = F.size("names") <= PAIRED, F.size("names") > PAIRED
+    by_pairs = _in_common((found.where(short), wanted.where(short)), _keys(2), least * (least - 1) // 2)
+    long_baskets = _in_common((found, wanted.where(long)), _keys(1), least)
+    return by_pairs.union(long_baskets).union(_in_common((found.where(long), wanted.where(short)), _keys(1), least))
 
 
 def choose_recipes(serves: DataFrame) -> DataFrame | None:

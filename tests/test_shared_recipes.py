@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from offerchef.operators.shared_recipes import fewest_shared_recipes
+from offerchef.operators.shared_recipes import _who_serves_whom, fewest_shared_recipes
 
 
 def one_by_one(baskets, recipes, least):
@@ -39,3 +39,13 @@ def test_nothing_to_choose_from(spark):
     baskets = spark.createDataFrame([("RS", None, []), ("RS", "a", ["x", "y"])], "opco string, customer_hash string, items array<string>")
     found = fewest_shared_recipes(baskets, spark.createDataFrame([], "opco string, recipe string"))
     assert {tuple(r) for r in found.collect()} == {("RS", None, None, None), ("RS", "a", None, None)}
+
+
+def test_long_lists_are_not_compared_by_pairs(spark):
+    # The pairs of this many names don't fit in one row.
+    many = [f"name {i:05}" for i in range(30_000)]
+    recipes = [("RS", 1, many[5:7]), ("RS", 2, [many[0], "other"]), ("RS", 3, many[:100]), ("GR", 4, many[5:7])]
+    baskets = [("RS", 10, many), ("RS", 11, many[5:8]), ("RS", 12, [many[99], "other"])]
+    found, wanted = (spark.createDataFrame(rows, f"opco string, {c} long, names array<string>") for rows, c in ((recipes, "recipe_id"), (baskets, "basket_id")))
+    served = [tuple(r) for r in _who_serves_whom(found, wanted, 2).collect()]
+    assert sorted(served) == [("RS", 1, 10), ("RS", 1, 11), ("RS", 3, 10), ("RS", 3, 11)]
