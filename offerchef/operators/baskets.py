@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 
 from offerchef.operators.joins import join_small_side
 
+#: Offers that a task gathers into baskets: few enough to be sorted in its memory.
+OFFERS_PER_TASK = 250_000
+
 
 def empty_items() -> Column:
     return F.array().cast("array<string>")
@@ -82,8 +85,8 @@ def all_baskets(offers: DataFrame, catalog: DataFrame, keep: Column, keys: Seque
     Customers are brought together by ``together``, some of ``keys``; by default all of them. With
     fewer, a later step that needs the baskets of several groups side by side has no shuffle of its own.
     """
-    # A fixed number: shuffled lines are small, and Spark would merge them into tasks that hold many times their size in memory.
-    tasks = int(offers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Counted, since shuffled lines are small: by their size, Spark would merge them into tasks that hold many times as much in memory.
+    tasks = max(int(offers.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-offers.count() // OFFERS_PER_TASK))
     named = _named_offers(offers, catalog, keep, keys).repartition(tasks, *(keys if together is None else together), "customer_hash")
     names = F.collect_list(F.when(F.col("use"), F.struct("name")))
     # Spark sorts by the first key before all others; customers differ most.

@@ -1,6 +1,9 @@
 """Offers of a customer are shuffled once and counted afterwards, so that no task holds a group for nearly every line."""
 
-from edge import market_data
+import re
+
+from edge import OFFERS, market_data
+from offerchef.operators import baskets as gathering
 from offerchef.operators.replies import REPLY_LOG_SCHEMA
 from offerchef.plans import freshness, reports
 from offerchef.plans.daily import every_day_baskets
@@ -30,6 +33,13 @@ def test_baskets(spark):
     assert not counts_before_shuffle(baskets) and not counts_lines(baskets)
 
 
+def test_more_offers_are_gathered_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(gathering, "OFFERS_PER_TASK", 1)
+    lengths = reports.prompt_length_stats(spark, market_data(spark))
+    plan = lengths._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"hashpartitioning\([^)]*customer_hash[^)]*, (\d+)\)", plan) == [str(len(OFFERS))]
+
+
 def test_recipe_item_mentions(spark):
     replies = spark.createDataFrame([], REPLY_LOG_SCHEMA)
     mentions = reports.recipe_item_mentions(market_data(spark), replies)
