@@ -1,5 +1,6 @@
 """Steps that read texts and pages: fingerprints, licences, quality, near copies, page text, packing."""
 
+import math
 import os
 import time
 import zlib
@@ -13,7 +14,7 @@ from offerchef.llm.fingerprints import compare_with_edits, edited_paragraphs, me
 from offerchef.llm.licenses import NOTICES, license_notices, scan_licenses
 from offerchef.llm.near_copies import fingerprint, group_near_copies, grow_trees, search_trees
 from offerchef.llm.packing import WordEncoder, best_fit_decreasing, pack_documents, pack_pieces
-from offerchef.llm.page_text import extract_main_text, text_blocks
+from offerchef.llm.page_text import branch_importance, extract_main_text, text_blocks
 from offerchef.llm.quality import train_quality_model
 from offerchef.operators.components import connected
 
@@ -233,6 +234,32 @@ def test_headings_repeated_in_articles_stay(spark):
     assert found == {**{i: f"Summary\nStory {i}" for i in range(30)}, 30: "No article"}
 
 
+def test_repeated_text_stays_in_branches_that_are_important_as_a_whole(spark):
+    # Made-up pages without an article; the facts repeat everywhere, only on one host their number differs.
+    page = ("<body><div class='wrap'><p>Welcome</p><div class='story'><h2>Summary</h2><p>Story {0} a</p><p>Story {0} b</p></div>"
+            "<div class='facts'>{1}</div></div>")
+    rows = [(i, f"http://varied.example/{i}", page.format(i, "<p>Fact</p>" * (i + 1))) for i in range(20)]
+    rows += [(i, f"http://fixed.example/{i}", page.format(i, "<p>Fact</p>" * 3)) for i in range(20, 40)]
+    found = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[30] == "Summary\nStory 30 a\nStory 30 b"
+    assert found[2].split("\n")[-6:] == ["Summary", "Story 2 a", "Story 2 b", "Fact", "Fact", "Fact"]
+
+
+def test_importance_of_branches(spark):
+    # Place 1 holds text that always differs (2) and text that never does (3), in two orders.
+    inside = [[2, 3] if i % 2 else [3, 2] for i in range(8)]
+    branches = [("s", place, depth, parts) for i in range(8) for place, depth, parts in ((0, 0, [1]), (1, 1, inside[i]), (2, 2, [-1]), (3, 2, [-1]))]
+    contents = [("s", 2, 1.0), ("s", 3, 0.0)]
+    found = branch_importance(
+        spark.createDataFrame(branches, "site string, place long, depth int, parts array<long>"),
+        spark.createDataFrame(contents, "site string, place long, importance double"),
+    )
+    one = 0.19 * math.log(2) / math.log(8) + 0.81 * 0.9 / 2
+    assert {r["place"]: (r["around"], pytest.approx(r["importance"])) for r in found.collect()} == {
+        0: (None, 0.9 * one), 1: (0, one), 2: (1, 0.9), 3: (1, 0.0)
+    }
+
+
 @pytest.fixture(scope="module")
 def tokenizer_dir():
     return os.environ["TOKENIZER_DIR"]
